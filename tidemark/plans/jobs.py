@@ -14,13 +14,19 @@ import os
 import threading
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidemark.functions import variants as V
+from tidemark.functions.cursor import epoch
+from tidemark.operators import incremental as inc
+from tidemark.operators import records as rec
+from tidemark.sources import documents as docs_src
 from tidemark.plans import loader as ld
 from tidemark.plans import models as md
 from tidemark.session import new_workspace, use_utc
 from tidemark.sources import changelog as cl
+from tidemark.sources.raw_table import RawTable, stage
 
 SOURCE_ORDER = ("users", "savings_transaction", "savings_plan")
 KEY_FIELD = {"users": "_id", "savings_transaction": "txn_id", "savings_plan": "plan_id"}
@@ -75,7 +81,7 @@ def run_full_schedule(
     use_utc(spark)
     wh = ld.Warehouse(spark, new_workspace(spark, label))
     runs = schedule(spark, base) if runs is None else runs
-    reports = ld.run_schedule(wh, sources(spark, base, names), runs, lookback_micros)
+    reports = ld.run_schedule(wh, sources(spark, base, names), runs, lookback_micros, order=SOURCE_ORDER)
     return ScheduleResult(wh, reports, runs)
 
 
@@ -194,3 +200,273 @@ def user_source_as_of(spark: SparkSession, base: str) -> DataFrame:
     log = cl.user_log(base)
     state = cl.state_as_of(log.read(spark), log.key, _at("2024-06-15T00:00:00Z"))
     return state.select("doc_key", "doc", "committed_at")
+
+
+def _raw_fields(raw: DataFrame, fields) -> list:
+    """Source fields read back from raw records with their source types."""
+    return [F.variant_get(F.col("data"), f'$["{f.name}"]', f.dataType.simpleString()).alias(f.name) for f in fields.fields]
+
+
+def sync_savings_plan_runs(spark: SparkSession, base: str) -> DataFrame:
+    """The raw plan records after the scheduled loads, every field exactly
+    as in the log row last loaded, and the last run that wrote it."""
+    raw = raw_frames(scheduled_warehouse(spark, base))["savings_plan"]
+    return raw.select(*_raw_fields(raw, cl.PLAN_FIELDS), "loaded_run_id")
+
+
+def sync_savings_transaction_runs(spark: SparkSession, base: str) -> DataFrame:
+    """The raw transaction records after the scheduled loads (memo included)."""
+    raw = raw_frames(scheduled_warehouse(spark, base))["savings_transaction"]
+    return raw.select(*_raw_fields(raw, cl.TXN_FIELDS), "loaded_run_id")
+
+
+def sync_users_runs(spark: SparkSession, base: str) -> DataFrame:
+    """The raw user records after the scheduled loads: profile fields as
+    text, the stored cursor, whether it came from the backfill stamp, and
+    the last run that wrote the record."""
+    raw = raw_frames(scheduled_warehouse(spark, base))["users"]
+    return raw.select(
+        F.col("record_key").alias("user_id"),
+        *[V.strict_text(F.col("data"), f).alias(a) for f, _, a in md.USER_COLUMNS[1:6]],
+        F.col("cursor").alias("last_updated_at"),
+        "stamped",
+        "loaded_run_id",
+    )
+
+
+def load_report_runs(spark: SparkSession, base: str) -> DataFrame:
+    """Per scheduled run and source reached: watermark used and rows
+    extracted, updated and inserted, records held after, and whether the
+    merge went through."""
+    res = scheduled_warehouse(spark, base)
+    return ld.reports_frame(spark, res.reports).select(
+        "run_id", "source", "watermark_used", "extracted", "updated", "inserted", "target_rows", "merged"
+    )
+
+
+def _merged_batches(res: ScheduleResult, name: str) -> DataFrame | None:
+    """Staged batches of a source from runs whose merge went through."""
+    b = res.warehouse.batches(name)
+    if b is None:
+        return None
+    ok = [r["run_id"] for r in res.reports if r["source"] == name and r["merged"] and r["extracted"] > 0]
+    return b.where(F.col("run_id").isin(ok))
+
+
+def merge_actions_per_run(spark: SparkSession, base: str) -> DataFrame:
+    """Per run, source and merged key: ``insert`` when the raw table lacked
+    the key before that merge, else ``update``, with the batch cursor.
+
+    Keys only enter a raw table through merges, so a key's first merged
+    batch is its insert; one window over the staged batches decides."""
+    res = scheduled_warehouse(spark, base)
+    parts = []
+    for n in SOURCE_ORDER:
+        b = _merged_batches(res, n)
+        if b is not None:
+            parts.append(b.select(F.col("run_id").cast("bigint").alias("run_id"), F.lit(n).alias("source"), "record_key", "cursor"))
+    if not parts:
+        return spark.createDataFrame([], "run_id bigint, source string, record_key string, action string, cursor timestamp")
+    allb = parts[0]
+    for p in parts[1:]:
+        allb = allb.unionByName(p)
+    first = F.row_number().over(Window.partitionBy("source", "record_key").orderBy("run_id"))
+    return allb.select(
+        "run_id", "source", "record_key",
+        F.when(first == 1, F.lit("insert")).otherwise(F.lit("update")).alias("action"),
+        "cursor",
+    )
+
+
+def backfill_cursor(spark: SparkSession, base: str) -> DataFrame:
+    """Documents stamped by the scheduled loads: key, the run that stamped
+    and loaded it, and the stamp.  The source log is only read."""
+    res = scheduled_warehouse(spark, base)
+    b = _merged_batches(res, "users")
+    if b is None:
+        return spark.createDataFrame([], "doc_id string, run_id bigint, stamped_at timestamp")
+    first = F.row_number().over(Window.partitionBy("record_key").orderBy("run_id"))
+    return (
+        b.where(F.col("stamped"))
+        .withColumn("_first", first)
+        .where(F.col("_first") == 1)
+        .select(F.col("record_key").alias("doc_id"), F.col("run_id").cast("bigint").alias("run_id"), F.col("cursor").alias("stamped_at"))
+    )
+
+
+def high_watermark(spark: SparkSession, base: str) -> DataFrame:
+    """Per raw table, the watermark the next incremental run would use."""
+    res = scheduled_warehouse(spark, base)
+    parts = [
+        inc.high_watermark(res.warehouse.raw(n).read()).select(F.lit(n).alias("source"), "watermark")
+        for n in SOURCE_ORDER
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def resume_after_failed_run(spark: SparkSession, base: str) -> DataFrame:
+    """The plan raw table right after the retry that follows the first run
+    whose plan merge fails: each plan's cursor and the run that loaded it."""
+    res = scheduled_warehouse(spark, base)
+    failed = [r.run_id for r in res.runs if r.fails_before == "savings_plan"]
+    if not failed:
+        raise ValueError("the schedule has no run whose plan merge fails")
+    later = [r.run_id for r in res.runs if r.run_id > failed[0]]
+    upto = later[0] if later else failed[0]
+    versions = [r["version"] for r in res.reports if r["source"] == "savings_plan" and r["run_id"] <= upto and r["merged"]]
+    table = res.warehouse.raw("savings_plan")
+    v = versions[-1] if versions else None
+    raw = table.read(v) if v is not None else table.read(None).limit(0)
+    return raw.select(F.col("record_key").alias("plan_id"), F.col("cursor").alias("updated_at"), "loaded_run_id")
+
+
+def repeat_run_idempotent(spark: SparkSession, base: str) -> DataFrame:
+    """Repeat the last scheduled poll once more after the schedule and
+    report what it loads (nothing, when loads are idempotent)."""
+    res = scheduled_warehouse(spark, base)
+    last = res.runs[-1]
+    run_id = max(r.run_id for r in res.runs) + 1
+    rows = []
+    for src in sources(spark, base):
+        r = ld.sync_source(res.warehouse, src, run_id, last.poll_micros)
+        before = r["target_rows"] - r["inserted"]
+        rows.append((src.name, r["extracted"], r["updated"], r["inserted"], r["target_rows"] - before))
+    return spark.createDataFrame(rows, "source string, extracted bigint, updated bigint, inserted bigint, target_rows_added bigint")
+
+
+def initial_load_all(spark: SparkSession, base: str) -> DataFrame:
+    """The first load of all three sources into empty raw tables at the
+    first scheduled poll: each loaded key with its stored cursor."""
+    first = schedule(spark, base)[0]
+    res = run_full_schedule(spark, base, runs=[ld.Run(first.run_id, first.poll_micros, None)], label="initial-load")
+    return sync_all_frame(res).select("source", "record_key", "cursor")
+
+
+def sync_all_frame(res: ScheduleResult) -> DataFrame:
+    parts = [
+        res.warehouse.raw(n).read().select(F.lit(n).alias("source"), "record_key", "cursor", "loaded_run_id")
+        for n in SOURCE_ORDER
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def full_refresh_marts(spark: SparkSession, base: str) -> DataFrame:
+    """Rebuild the raw tables from empty at the last poll and rebuild the
+    marts over them; returns the transaction fact."""
+    last = schedule(spark, base)[-1]
+    res = run_full_schedule(spark, base, runs=[ld.Run(last.run_id, last.poll_micros, None)], label="full-refresh")
+    raw = raw_frames(res)
+    built = md.build_marts(md.Marts(spark, res.warehouse.root), raw["users"], raw["savings_plan"], raw["savings_transaction"])
+    return built["fct_transactions"][1]
+
+
+def sync_plans_with_lookback(spark: SparkSession, base: str) -> DataFrame:
+    """Plans alone over the schedule, re-reading seven days before the
+    watermark on every run so late-arriving changes still load."""
+    res = run_full_schedule(spark, base, names=("savings_plan",), lookback_micros=7 * DAY_MICROS, label="plans-lookback")
+    raw = res.warehouse.raw("savings_plan").read()
+    return raw.select(
+        F.col("record_key").alias("plan_id"),
+        F.col("cursor").alias("updated_at"),
+        F.variant_get(F.col("data"), '$["status"]', "string").alias("status"),
+        F.variant_get(F.col("data"), '$["amount"]', "decimal(38,18)").alias("amount"),
+        "loaded_run_id",
+    )
+
+
+# -- change selection, merges and record shapes ------------------------------------
+
+FINAL_POLL = "2025-01-01T02:00:00Z"
+
+
+def _state(spark: SparkSession, log: cl.ChangeLog, at: str) -> DataFrame:
+    use_utc(spark)
+    return cl.state_as_of(log.read(spark), log.key, _at(at))
+
+
+def changed_plans_since(spark: SparkSession, base: str) -> DataFrame:
+    """Plans of the table at 2024-07-01T02:00Z changed strictly after the
+    watermark 2024-06-01T02:00Z."""
+    log = cl.plan_log(base)
+    state = _state(spark, log, "2024-07-01T02:00:00Z")
+    return inc.changed_since(state, "updated_at", _at("2024-06-01T02:00:00Z")).select(*log.field_names)
+
+
+def changed_transactions_since(spark: SparkSession, base: str) -> DataFrame:
+    """Transactions of the table at 2024-07-01T02:00Z changed strictly
+    after the watermark 2024-06-01T02:00Z."""
+    log = cl.txn_log(base)
+    state = _state(spark, log, "2024-07-01T02:00:00Z")
+    return inc.changed_since(state, "updated_at", _at("2024-06-01T02:00:00Z")).select(*log.field_names)
+
+
+def upsert_plans(spark: SparkSession, base: str) -> DataFrame:
+    """Merge the plans changed by 2024-07-01T02:00Z into a target holding
+    the plans of 2024-01-01T02:00Z; each result row says whether it came
+    from the batch or was kept from the target."""
+    use_utc(spark)
+    log = cl.plan_log(base)
+    rows = log.read(spark)
+    table = RawTable(spark, new_workspace(spark, "upsert-plans") + "/raw/staging_savings_plan")
+    table.create()
+    target = rec.rows_to_raw(cl.state_as_of(rows, log.key, _at("2024-01-01T02:00:00Z")), log.key, "updated_at", log.field_names)
+    target = inc.changed_since(target, "cursor", epoch())
+    table.commit(target.withColumn("loaded_run_id", F.lit(0).cast("bigint")))
+    wm = table.stats().watermark_micros
+    batch = rec.rows_to_raw(cl.state_as_of(rows, log.key, _at("2024-07-01T02:00:00Z")), log.key, "updated_at", log.field_names)
+    batch = inc.changed_since(batch, "cursor", ld.micros_literal(wm))
+    staged, n, null_keys, max_per_key = stage(spark, batch, table.path + "_batch")
+    inc.assert_unique_keys(staged, null_keys, max_per_key)
+    if n:
+        merged = inc.upsert(table.read(), staged.withColumn("loaded_run_id", F.lit(1).cast("bigint")), batch_rows=n)
+        table.commit(merged)
+    raw = table.read()
+    return raw.select(
+        *_raw_fields(raw, cl.PLAN_FIELDS),
+        F.when(F.col("loaded_run_id") == 1, F.lit("batch")).otherwise(F.lit("target")).alias("origin"),
+    )
+
+
+def rows_to_raw(spark: SparkSession, base: str) -> DataFrame:
+    """Plan rows of the final table as raw records: how many fields each
+    record holds and which of them are null."""
+    log = cl.plan_log(base)
+    raw = rec.rows_to_raw(_state(spark, log, FINAL_POLL), log.key, "updated_at", log.field_names)
+    m = F.col("data").cast(V.OBJECT_MAP)
+    nulls = F.map_keys(F.map_filter(m, lambda k, v: v.isNull() | F.is_variant_null(v)))
+    return raw.select(
+        F.col("record_key").alias("plan_id"),
+        F.size(F.map_keys(m)).cast("int").alias("n_fields"),
+        F.array_sort(nulls).alias("null_fields"),
+    )
+
+
+def documents_to_raw(spark: SparkSession, base: str) -> DataFrame:
+    """User documents of the final collection as raw records: key, the
+    stored cursor text and the sorted top-level field names."""
+    log = cl.user_log(base)
+    raw = rec.documents_to_raw(_state(spark, log, FINAL_POLL))
+    return raw.select(
+        F.col("record_key").alias("doc_id"),
+        F.variant_get(F.col("data"), '$["last_updated_at"]', "string").alias("cursor_text"),
+        V.top_level_names(F.col("data")).alias("field_names"),
+    )
+
+
+def scan_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Every logged user document (repeats included) parsed strictly: change
+    id, document key and sorted top-level field names."""
+    use_utc(spark)
+    log = cl.user_log(base)
+    docs = docs_src.scan_documents(log.read(spark).where(F.col("doc").isNotNull()), "doc")
+    return docs.select(
+        "change_id",
+        V.oid_text(V.field(F.col("document"), "_id")).alias("doc_id"),
+        V.top_level_names(F.col("document")).alias("field_names"),
+    )

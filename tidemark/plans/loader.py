@@ -165,6 +165,7 @@ def sync_source(
         "inserted": 0,
         "target_rows": before.rows,
         "merged": True,
+        "version": table.current_version(),
     }
     if n == 0:
         return report
@@ -182,6 +183,7 @@ def sync_source(
         report["error"] = str(exc).splitlines()[0][:200]
         return report
     after = table.stats(v)
+    report["version"] = v
     report["inserted"] = after.rows - before.rows
     report["updated"] = n - report["inserted"]
     report["target_rows"] = after.rows
@@ -215,26 +217,29 @@ def run_schedule(
     sources: list[Source],
     schedule: list[Run],
     lookback_micros: int = 0,
-    on_report: Callable[[dict], None] | None = None,
+    order: tuple[str, ...] | None = None,
+    write_report: bool = True,
 ) -> list[dict]:
     """Run every scheduled poll in order, loading the sources in the given
     order.  A run whose ``fails_before`` names a source fails that source's
-    merge and reaches none of the later sources.  Returns the report rows
-    and appends them to the warehouse's load report."""
+    merge and reaches none of the sources after it in ``order`` (default:
+    the order of ``sources``).  Returns the report rows and appends them to
+    the warehouse's load report."""
+    order = order or tuple(s.name for s in sources)
     reports: list[dict] = []
     for run in schedule:
-        run_rows = []
+        stop_at = order.index(run.fails_before) if run.fails_before in order else len(order)
         for source in sources:
-            failing = run.fails_before == source.name
+            pos = order.index(source.name)
+            if pos > stop_at:
+                break
+            failing = pos == stop_at
             r = sync_source(wh, source, run.run_id, run.poll_micros, lookback_micros, fail_merge=failing)
-            run_rows.append(r)
-            if failing or not r["merged"]:
+            reports.append(r)
+            if not r["merged"]:
                 break
-        reports.extend(run_rows)
-        if on_report:
-            for r in run_rows:
-                on_report(r)
-    write_reports(wh, reports)
+    if write_report:
+        write_reports(wh, reports)
     return reports
 
 
