@@ -69,13 +69,22 @@ def normalize_document(document: Column, cursor_field: str = "last_updated_at")
     return F.to_variant_object(F.map_concat(rest, ident, stamp))
 
 
-def documents_to_raw(docs: DataFrame, cursor_field: str = "last_updated_at", text: str = "doc") -> DataFrame:
-    """Raw records of documents given as extended JSON text."""
+def documents_to_raw(
+    docs: DataFrame, cursor_field: str = "last_updated_at", text: str = "doc", key: str | None = "doc_key"
+) -> DataFrame:
+    """Raw records of documents given as extended JSON text.
+
+    A row whose text is NULL is a change without a document: it keeps the
+    row's ``key`` column as its key and a NULL ``data``, so it has no usable
+    cursor, is never stamped and never loaded."""
     parsed = parse_documents(docs, text)
     data = normalize_document(F.col("document"), cursor_field)
-    out = parsed.select(_change_id(parsed).alias("change_id"), data.alias("data"))
+    fallback = F.col(key).cast("string") if key and key in docs.columns else F.lit(None).cast("string")
+    out = parsed.select(_change_id(parsed).alias("change_id"), data.alias("data"), fallback.alias("_fallback_key"))
     return out.select(
-        V.oid_text(V.field(F.col("data"), "_id")).alias("record_key"),
+        F.when(F.col("data").isNull(), F.col("_fallback_key"))
+        .otherwise(V.oid_text(V.field(F.col("data"), "_id")))
+        .alias("record_key"),
         C.raw_cursor_instant(F.col("data"), cursor_field).alias("cursor"),
         F.lit(False).alias("stamped"),
         "change_id",
@@ -103,7 +112,7 @@ def backfill_cursor(
 
     Only cursorless records are joined with the loaded keys, so the join's
     probe side stays small whatever the size of the target."""
-    lacks = ~V.has_field(F.col("data"), cursor_field)
+    lacks = F.col("data").isNotNull() & ~V.has_field(F.col("data"), cursor_field)
     cursorless = raw.where(lacks)
     has_cursor = raw.where(~lacks)
     keys = loaded_keys.select(F.col("record_key").alias("_loaded")).distinct()

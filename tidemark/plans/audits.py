@@ -76,7 +76,9 @@ def cursor_anomalies(spark: SparkSession, base: str) -> DataFrame:
     at = F.lit(FINAL_POLL).cast("timestamp")
     parts = []
     for name, raw in _final_states(spark, base).items():
-        has_field = V.has_field(F.col("data"), "last_updated_at") if name == "users" else None
+        has_field = (
+            F.col("data").isNull() | V.has_field(F.col("data"), "last_updated_at") if name == "users" else None
+        )
         problem = ck.cursor_problems(F.col("cursor"), at, has_field)
         parts.append(
             raw.select(F.lit(name).alias("source"), "record_key", problem.alias("problem")).where(
