@@ -33,16 +33,17 @@ def _change_id(df: DataFrame) -> Column:
     return F.lit(None).cast("bigint")
 
 
-def rows_to_raw(rows: DataFrame, key: str, cursor: str, fields: list[str]) -> DataFrame:
+def rows_to_raw(rows: DataFrame, key: str, cursor: str, fields: list[str], keep: list[str] = ()) -> DataFrame:
     """Wrap relational rows as raw records: one object per row keyed by
     column name, null columns kept, decimals and microsecond timestamps
-    exact."""
+    exact.  ``keep`` lists further columns to pass through."""
     return rows.select(
         F.col(key).cast("string").alias("record_key"),
         F.col(cursor).cast("timestamp").alias("cursor"),
         F.lit(False).alias("stamped"),
         _change_id(rows).alias("change_id"),
         F.to_variant_object(F.struct(*[F.col(f) for f in fields])).alias("data"),
+        *keep,
     )
 
 
@@ -70,7 +71,11 @@ def normalize_document(document: Column, cursor_field: str = "last_updated_at")
 
 
 def documents_to_raw(
-    docs: DataFrame, cursor_field: str = "last_updated_at", text: str = "doc", key: str | None = "doc_key"
+    docs: DataFrame,
+    cursor_field: str = "last_updated_at",
+    text: str = "doc",
+    key: str | None = "doc_key",
+    keep: list[str] = (),
 ) -> DataFrame:
     """Raw records of documents given as extended JSON text.
 
@@ -80,7 +85,9 @@ def documents_to_raw(
     parsed = parse_documents(docs, text)
     data = normalize_document(F.col("document"), cursor_field)
     fallback = F.col(key).cast("string") if key and key in docs.columns else F.lit(None).cast("string")
-    out = parsed.select(_change_id(parsed).alias("change_id"), data.alias("data"), fallback.alias("_fallback_key"))
+    out = parsed.select(
+        _change_id(parsed).alias("change_id"), data.alias("data"), fallback.alias("_fallback_key"), *keep
+    )
     return out.select(
         F.when(F.col("data").isNull(), F.col("_fallback_key"))
         .otherwise(V.oid_text(V.field(F.col("data"), "_id")))
@@ -89,6 +96,7 @@ def documents_to_raw(
         F.lit(False).alias("stamped"),
         "change_id",
         "data",
+        *keep,
     )
 
 

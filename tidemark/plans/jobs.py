@@ -26,6 +26,7 @@ from tidemark.plans import loader as ld
 from tidemark.plans import models as md
 from tidemark.session import new_workspace, use_utc
 from tidemark.sources import changelog as cl
+from tidemark.sources import live
 from tidemark.sources.raw_table import RawTable, stage
 
 SOURCE_ORDER = ("users", "savings_transaction", "savings_plan")
@@ -470,3 +471,40 @@ def scan_documents(spark: SparkSession, base: str) -> DataFrame:
         V.oid_text(V.field(F.col("document"), "_id")).alias("doc_id"),
         V.top_level_names(F.col("document")).alias("field_names"),
     )
+
+
+# -- live extracts ---------------------------------------------------------
+
+
+def _last_run_watermarks(res: ScheduleResult) -> dict[str, int]:
+    last = max(r["run_id"] for r in res.reports)
+    return {r["source"]: r["watermark_micros"] for r in res.reports if r["run_id"] == last}
+
+
+def extract_live_table(spark: SparkSession, base: str) -> DataFrame:
+    """What the last scheduled run reads from the live plan and transaction
+    tables: rows changed after its watermark, capped at the cursor maximum
+    read before the extract."""
+    res = scheduled_warehouse(spark, base)
+    marks = _last_run_watermarks(res)
+    at = _at(FINAL_POLL)
+    parts = []
+    for log in (cl.plan_log(base), cl.txn_log(base)):
+        table = cl.state_as_of(log.read(spark), log.key, at)
+        wm = ld.micros_literal(marks.get(log.name, 0))
+        rows = live.changed_rows_capped(table, "updated_at", wm)
+        parts.append(rows.select(F.lit(log.name).alias("source"), F.col(log.key).alias("record_key"), F.col("updated_at").alias("cursor")))
+    return parts[0].unionByName(parts[1])
+
+
+def extract_live_collection(spark: SparkSession, base: str) -> DataFrame:
+    """What the last scheduled run reads from the live user collection:
+    documents changed after its watermark, with missing cursors stamped on
+    the way in (the collection is only read)."""
+    res = scheduled_warehouse(spark, base)
+    marks = _last_run_watermarks(res)
+    log = cl.user_log(base)
+    docs = cl.state_as_of(log.read(spark), log.key, _at(FINAL_POLL)).where(F.col("doc").isNotNull())
+    loaded = res.warehouse.raw("users").read().select("record_key")
+    out = live.changed_documents(docs, loaded, _at(FINAL_POLL), ld.micros_literal(marks.get("users", 0)))
+    return out.select(F.col("record_key").alias("doc_id"), "cursor", "stamped")

@@ -18,7 +18,9 @@ transactions.
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -63,6 +65,9 @@ class Source:
     cursor_field: str
     is_collection: bool
     snapshot: Callable[[Column], DataFrame]
+    slicer: Callable[[list[int], str], "LogSlices"] | None = None
+    """For change-log sources: cut the log at the given poll instants
+    (microseconds, ascending) into a folder, see :class:`LogSlices`."""
 
 
 def table_from_log(log: cl.ChangeLog, spark: SparkSession, cursor_field: str = "updated_at") -> Source:
@@ -73,7 +78,13 @@ def table_from_log(log: cl.ChangeLog, spark: SparkSession, cursor_field: str = "
         state = cl.state_as_of(rows, log.key, at)
         return rec.rows_to_raw(state, log.key, cursor_field, log.field_names)
 
-    return Source(log.name, log.key, cursor_field, False, snapshot)
+    def to_raw(latest: DataFrame, keep: list[str]) -> DataFrame:
+        return rec.rows_to_raw(latest, log.key, cursor_field, log.field_names, keep)
+
+    def slicer(polls: list[int], path: str) -> LogSlices:
+        return LogSlices.build(spark, rows, log.key, polls, to_raw, path)
+
+    return Source(log.name, log.key, cursor_field, False, snapshot, slicer)
 
 
 def collection_from_log(log: cl.ChangeLog, spark: SparkSession, cursor_field: str = "last_updated_at") -> Source:
@@ -84,7 +95,78 @@ def collection_from_log(log: cl.ChangeLog, spark: SparkSession, cursor_field: st
         state = cl.state_as_of(rows, log.key, at)
         return rec.documents_to_raw(state, cursor_field)
 
-    return Source(log.name, "_id", cursor_field, True, snapshot)
+    def to_raw(latest: DataFrame, keep: list[str]) -> DataFrame:
+        return rec.documents_to_raw(latest, cursor_field, key=log.key, keep=keep)
+
+    def slicer(polls: list[int], path: str) -> LogSlices:
+        return LogSlices.build(spark, rows, log.key, polls, to_raw, path)
+
+    return Source(log.name, "_id", cursor_field, True, snapshot, slicer)
+
+
+RAW_FRAME = ["record_key", "cursor", "stamped", "change_id", "data"]
+
+
+class LogSlices:
+    """A change log cut at the poll instants of a schedule.
+
+    Each log row belongs to the first poll at or after its commit; per key
+    and poll interval only the latest row (deletes included) is kept, as a
+    raw record, in a folder partitioned by interval.  One job cuts the
+    whole log, and a run then reads only the intervals since the previous
+    poll of its source, pruned by partition.
+
+    Why that is enough: without a look-back the watermark never moves
+    back, so a row committed before the previous poll either was loaded
+    then (and the watermark now covers it) or was below the watermark then
+    (and still is).  The few rows that must be seen again - a batch whose
+    merge failed, a look-back margin, documents stamped but not loaded - are
+    carried from run to run by :func:`run_schedule`; when a look-back lowers
+    the watermark, the next run reads all intervals instead."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path
+
+    @classmethod
+    def build(
+        cls,
+        spark: SparkSession,
+        log: DataFrame,
+        log_key: str,
+        polls: list[int],
+        to_raw: Callable[[DataFrame, list[str]], DataFrame],
+        path: str,
+    ) -> "LogSlices":
+        committed = F.col("committed_at")
+        interval = None
+        for i, p in enumerate(polls):
+            cond = committed <= micros_literal(p)
+            interval = F.when(cond, F.lit(i)) if interval is None else interval.when(cond, F.lit(i))
+        rows = log.withColumn("_interval", interval).where(F.col("_interval").isNotNull())
+        cols = [c for c in rows.columns if c not in (log_key, "_interval")]
+        latest = (
+            rows.groupBy(log_key, "_interval")
+            .agg(F.max_by(F.struct(*cols), F.struct("committed_at", "change_id")).alias("_row"))
+            .select(log_key, "_interval", "_row.*")
+            .withColumn("deleted", F.col("op") == F.lit("delete"))
+        )
+        out = to_raw(latest, ["_interval", "committed_at", "deleted"])
+        out.write.partitionBy("_interval").mode("errorifexists").parquet(path)
+        return cls(spark, path)
+
+    def window(self, after: int | None, upto: int) -> DataFrame:
+        """Per key, its latest row committed in the intervals ``(after, upto]``
+        (all intervals up to ``upto`` when ``after`` is None), deletes
+        flagged in ``deleted``."""
+        df = self.spark.read.parquet(self.path)
+        cond = F.col("_interval") <= F.lit(upto)
+        if after is not None:
+            cond = cond & (F.col("_interval") > F.lit(after))
+        df = df.where(cond)
+        if after is not None and upto - after == 1:
+            return df
+        return cl.latest_per_key(df, "record_key", keep_deletes=True)
 
 
 @dataclass
@@ -138,12 +220,17 @@ def sync_source(
     poll_micros: int,
     lookback_micros: int = 0,
     fail_merge: bool = False,
+    candidates: DataFrame | None = None,
 ) -> dict:
-    """Load one source at one poll instant; returns the report row."""
+    """Load one source at one poll instant; returns the report row.
+
+    ``candidates`` may replace the source's full snapshot with a raw frame
+    known to hold every snapshot row that can still qualify (see
+    :class:`LogSlices`)."""
     table = wh.raw(source.name)
     before = table.stats()
     at = micros_literal(poll_micros)
-    snapshot = source.snapshot(at)
+    snapshot = source.snapshot(at) if candidates is None else candidates
     if source.is_collection:
         snapshot = rec.backfill_cursor(snapshot, table.read().select("record_key"), at, source.cursor_field)
     threshold = micros_literal(before.watermark_micros - lookback_micros)
@@ -166,6 +253,8 @@ def sync_source(
         "target_rows": before.rows,
         "merged": True,
         "version": table.current_version(),
+        "threshold_micros": before.watermark_micros - lookback_micros,
+        "watermark_after_micros": before.watermark_micros,
     }
     if n == 0:
         return report
@@ -184,6 +273,7 @@ def sync_source(
         return report
     after = table.stats(v)
     report["version"] = v
+    report["watermark_after_micros"] = after.watermark_micros
     report["inserted"] = after.rows - before.rows
     report["updated"] = n - report["inserted"]
     report["target_rows"] = after.rows
@@ -219,30 +309,128 @@ def run_schedule(
     lookback_micros: int = 0,
     order: tuple[str, ...] | None = None,
     write_report: bool = True,
+    incremental: bool = True,
 ) -> list[dict]:
     """Run every scheduled poll in order, loading the sources in the given
     order.  A run whose ``fails_before`` names a source fails that source's
     merge and reaches none of the sources after it in ``order`` (default:
     the order of ``sources``).  Returns the report rows and appends them to
-    the warehouse's load report."""
+    the warehouse's load report.
+
+    With ``incremental`` (the default) change-log sources are cut once at
+    the poll instants and each run reads only its new interval plus the
+    rows carried from the previous run (:class:`LogSlices`); otherwise
+    every run rebuilds the full source state.
+
+    Sources run as a wavefront, one thread per source: run ``i`` of a
+    source starts once run ``i`` of the source before it has finished, so
+    up to one run per source is in flight and their small Spark jobs
+    overlap, while each run still sees the previous source succeed first."""
     order = order or tuple(s.name for s in sources)
+    polls = [r.poll_micros for r in schedule]
+    ordered = all(a <= b for a, b in zip(polls, polls[1:]))
+    slices = {}
+    if incremental and ordered:
+        for s in sources:
+            if s.slicer is not None:
+                slices[s.name] = s.slicer(polls, f"{wh.root}/slices/{s.name}")
     reports: list[dict] = []
-    for run in schedule:
-        stop_at = order.index(run.fails_before) if run.fails_before in order else len(order)
-        for source in sources:
-            pos = order.index(source.name)
-            if pos > stop_at:
-                break
-            failing = pos == stop_at
-            r = sync_source(wh, source, run.run_id, run.poll_micros, lookback_micros, fail_merge=failing)
-            reports.append(r)
-            if not r["merged"]:
-                break
+    lock = threading.Lock()
+    done: dict[tuple[int, str], threading.Event] = {
+        (i, src.name): threading.Event() for i in range(len(schedule)) for src in sources
+    }
+    reached: dict[tuple[int, str], bool] = {}
+
+    def chain(pos_in_list: int, source: Source) -> None:
+        """All runs of one source.  Run ``i`` of a source waits for run ``i``
+        of the source before it, and is skipped when that one failed or was
+        not reached, so the stop-at-first-failure order is kept exactly."""
+        last_seen: int | None = None
+        carried: DataFrame | None = None
+        rebuild = False
+        prev_src = sources[pos_in_list - 1].name if pos_in_list > 0 else None
+        for idx, run in enumerate(schedule):
+            key = (idx, source.name)
+            try:
+                if prev_src is not None:
+                    done[(idx, prev_src)].wait()
+                    if not reached.get((idx, prev_src)):
+                        reached[key] = False
+                        continue
+                stop_at = order.index(run.fails_before) if run.fails_before in order else len(order)
+                pos = order.index(source.name)
+                if pos > stop_at:
+                    reached[key] = False
+                    continue
+                candidates = None
+                if source.name in slices:
+                    after = None if rebuild else last_seen
+                    candidates = _candidates(slices[source.name], after, idx, carried)
+                r = sync_source(
+                    wh, source, run.run_id, run.poll_micros, lookback_micros,
+                    fail_merge=pos == stop_at, candidates=candidates,
+                )
+                with lock:
+                    reports.append(r)
+                if source.name in slices:
+                    last_seen = idx
+                    rebuild = r["watermark_after_micros"] < r["watermark_micros"]
+                    carried = _carry(wh, source, r, candidates, lookback_micros)
+                reached[key] = bool(r["merged"])
+            finally:
+                done[key].set()
+
+    with ThreadPoolExecutor(max_workers=max(1, len(sources))) as pool:
+        futures = [pool.submit(chain, i, src) for i, src in enumerate(sources)]
+        for f in futures:
+            f.result()
+    reports.sort(key=lambda r: (r["run_id"], order.index(r["source"])))
     if write_report:
         write_reports(wh, reports)
     return reports
 
 
+def _candidates(slices: LogSlices, after: int | None, upto: int, carry: DataFrame | None) -> DataFrame:
+    """Rows of the source state that can qualify now: the latest changes of
+    the new intervals, plus carried rows whose key did not change since."""
+    changed = slices.window(after, upto)
+    fresh = changed.where(~F.col("deleted")).select(*RAW_FRAME)
+    if after is None or carry is None:
+        return fresh
+    kept = carry.join(changed.select("record_key"), "record_key", "left_anti")
+    return fresh.unionByName(kept)
+
+
+def _carry(wh: Warehouse, source: Source, r: dict, candidates: DataFrame, lookback_micros: int) -> DataFrame | None:
+    """Candidates the next run must see again, or None when there are none.
+
+    Without a look-back, after a successful merge no candidate can qualify
+    again except documents stamped but not loaded; after a failed merge the
+    whole batch must be retried.  With a look-back, rows within the margin
+    of the new watermark stay candidates."""
+    # Every stamp is the poll instant, so stamps stay unloaded exactly when
+    # the poll is not after the threshold, or when the merge failed.
+    blocked_stamps = source.is_collection and (not r["merged"] or r["poll_micros"] <= r["threshold_micros"])
+    if lookback_micros == 0 and r["merged"] and not blocked_stamps:
+        return None
+    if r["watermark_after_micros"] < r["watermark_micros"]:
+        return None  # the next run reads every interval instead
+    margin = micros_literal(r["watermark_after_micros"] - lookback_micros)
+    keep = F.col("cursor").isNotNull() & (F.col("cursor") > margin)
+    if not r["merged"]:
+        keep = F.col("cursor").isNotNull() & (F.col("cursor") > micros_literal(r["threshold_micros"]))
+    rows = candidates.where(keep)
+    if blocked_stamps:
+        lacks = F.col("data").isNotNull() & F.col("cursor").isNull()
+        unloaded = candidates.where(lacks).join(
+            wh.raw(source.name).read().select("record_key"), "record_key", "left_anti"
+        )
+        rows = rows.unionByName(unloaded)
+    path = f"{wh.root}/carry/{source.name}/run_id={r['run_id']}"
+    rows.select(*RAW_FRAME).write.mode("errorifexists").parquet(path)
+    return wh.spark.read.parquet(path).select(*RAW_FRAME)
+
+
 def write_reports(wh: Warehouse, rows: list[dict]) -> None:
     """Append report rows to the warehouse's load report table."""
     if not rows:

@@ -78,6 +78,7 @@ class VersionedTable:
         self.spark = spark
         self.path = path.rstrip("/")
         self.name = name or self.path.rsplit("/", 1)[-1]
+        self._known_current: int | None = None
 
     def _version_path(self, v: int) -> str:
         return f"{self.path}/v{v:05d}"
@@ -90,8 +91,12 @@ class VersionedTable:
         return [v for v in self._all_versions() if exists(self.spark, f"{self._version_path(v)}/{SUCCESS}")]
 
     def current_version(self) -> int | None:
-        vs = self.versions()
-        return vs[-1] if vs else None
+        """The newest committed version.  Listed from storage once, then
+        kept up to date by this object's own commits (one writer)."""
+        if self._known_current is None:
+            vs = self.versions()
+            self._known_current = vs[-1] if vs else 0
+        return self._known_current or None
 
     def create(self) -> None:
         """Create the table folder if absent (an empty table has no version)."""
@@ -108,6 +113,7 @@ class VersionedTable:
         readers, and return the new version as a frame."""
         v = self._next_version()
         df.write.mode("errorifexists").parquet(self._version_path(v))
+        self._known_current = v
         return self.spark.read.parquet(self._version_path(v))
 
 
@@ -159,6 +165,7 @@ class RawTable(VersionedTable):
             F.unix_micros(F.coalesce(F.max("cursor"), epoch())).alias("wm"),
         )
         observed.write.mode("errorifexists").parquet(self._version_path(v))
+        self._known_current = v
         got = obs.get
         self._stats[v] = VersionStats(int(got["rows"]), int(got["wm"]))
         return v
