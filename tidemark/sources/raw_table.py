@@ -108,13 +108,18 @@ class VersionedTable:
         existing = self._all_versions()
         return (existing[-1] + 1) if existing else 1
 
+    def write_version(self, df: DataFrame, v: int) -> str:
+        """Write ``df`` as version ``v``; it becomes current once committed."""
+        path = self._version_path(v)
+        df.write.mode("errorifexists").parquet(path)
+        if self._known_current is None or v > self._known_current:
+            self._known_current = v
+        return path
+
     def replace(self, df: DataFrame) -> DataFrame:
         """Write ``df`` as the next version, replacing all earlier rows for
         readers, and return the new version as a frame."""
-        v = self._next_version()
-        df.write.mode("errorifexists").parquet(self._version_path(v))
-        self._known_current = v
-        return self.spark.read.parquet(self._version_path(v))
+        return self.spark.read.parquet(self.write_version(df, self._next_version()))
 
 
 class RawTable(VersionedTable):

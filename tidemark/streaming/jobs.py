@@ -155,7 +155,7 @@ def stream_fct_transactions(spark: SparkSession, base: str) -> DataFrame:
         stg_txns = md.stg_savings_transactions(txns.table.read())
         dim_plans = md.stg_savings_plans(plans.table.read())
         out = md.fct_transactions(stg_txns, dim_plans)
-        out.write.mode("errorifexists").parquet(fact._version_path(batch_id + 1))
+        fact.write_version(out, batch_id + 1)
 
     up.run_until_caught_up(both, f"{root}/checkpoints/fact", on_batch)
     return fact_frame(spark, fact)

@@ -64,8 +64,7 @@ class StreamTable(VersionedTable):
         return exists(self.spark, f"{self._version_path(batch_id + 1)}/_SUCCESS")
 
     def commit_batch(self, records: DataFrame, batch_id: int) -> DataFrame:
-        path = self._version_path(batch_id + 1)
-        records.select(*[f.name for f in STREAM_SCHEMA.fields]).write.mode("errorifexists").parquet(path)
+        path = self.write_version(records.select(*[f.name for f in STREAM_SCHEMA.fields]), batch_id + 1)
         return self.spark.read.schema(STREAM_SCHEMA).parquet(path)
 
 
