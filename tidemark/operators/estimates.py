@@ -1,8 +1,8 @@
 """Sketch-based estimates for cheap reconciliation and tuning at scale.
 
-Both use mergeable sketches computed map-side (HyperLogLog++ for distinct
-counts, Greenwald-Khanna summaries for quantiles), so each costs one pass
-with a tiny shuffle regardless of data size or key skew.
+Both use mergeable sketches computed map-side (a DataSketches HLL sketch
+for distinct counts, Greenwald-Khanna summaries for quantiles), so each
+costs one pass with a tiny shuffle regardless of data size or key skew.
 """
 
 from __future__ import annotations
@@ -10,9 +10,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Relative standard deviation of the distinct-count sketch; 0.5% keeps
-# estimates well inside a 2% tolerance at four standard deviations.
-DISTINCT_RSD = 0.005
+# log2 of the HLL sketch's register count: 2^16 registers give a relative
+# standard error of about 0.4%, keeping estimates inside a 2% tolerance at
+# five standard errors.  The sketch is one binary buffer per partial
+# aggregate (64 KiB at most), merged map-side.
+HLL_LG_K = 16
 # Percentile accuracy: the rank error is at most 1/accuracy of the row count.
 QUANTILE_ACCURACY = 10_000
 
@@ -20,7 +22,8 @@ QUANTILE_ACCURACY = 10_000
 def approx_distinct(df: DataFrame, key: str | Column, alias: str = "n_keys") -> DataFrame:
     """One row: the estimated number of distinct non-NULL keys, as a double."""
     c = F.col(key) if isinstance(key, str) else key
-    return df.agg(F.approx_count_distinct(c, DISTINCT_RSD).cast("double").alias(alias))
+    sketch = F.hll_sketch_agg(c, HLL_LG_K)
+    return df.agg(F.hll_sketch_estimate(sketch).cast("double").alias(alias))
 
 
 def approx_quantiles(df: DataFrame, value: str | Column, probs: list[float], names: list[str]) -> DataFrame:
