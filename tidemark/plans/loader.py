@@ -200,10 +200,6 @@ class Warehouse:
         return self.spark.read.parquet(base)
 
 
-class MergeFailure(RuntimeError):
-    """The merge write of a source failed; its raw table is unchanged."""
-
-
 def _failing(records: DataFrame) -> DataFrame:
     """The records with a column that raises in every task, so the write
     fails part way, the way a lost warehouse connection would."""
