@@ -37,7 +37,7 @@ def iso_text(ts: Column) -> Column:
     prints it: ``YYYY-MM-DDTHH:MM:SS`` plus ``.ffffff`` only when the fraction
     is not zero."""
     whole = F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss")
-    micros = F.unix_micros(ts) % F.lit(1_000_000)
+    micros = F.pmod(F.unix_micros(ts), F.lit(1_000_000))
     frac = F.concat(F.lit("."), F.lpad(micros.cast("string"), 6, "0"))
     return F.when(ts.isNull(), F.lit(None).cast("string")).otherwise(
         F.when(micros == 0, whole).otherwise(F.concat(whole, frac))

@@ -38,6 +38,25 @@ def _final_states(spark: SparkSession, base: str) -> dict[str, DataFrame]:
     return {s.name: s.snapshot(at) for s in jobs.sources(spark, base)}
 
 
+LOG_COLUMNS = ("change_id", "committed_at", "op")
+
+
+def _final_keys(spark: SparkSession, base: str) -> dict[str, DataFrame]:
+    """Keys and change ids of the sources at the final poll.  Tables are
+    reduced to these columns before their log is grouped; documents carry
+    their key inside."""
+    use_utc(spark)
+    at = F.lit(FINAL_POLL).cast("timestamp")
+    keys = {}
+    for name, log in jobs.logs(base).items():
+        if name == "users":
+            keys[name] = jobs.sources(spark, base, [name])[0].snapshot(at).select("record_key", "change_id")
+        else:
+            state = cl.state_as_of(log.read(spark).select(*LOG_COLUMNS, log.key), log.key, at)
+            keys[name] = state.select(F.col(log.key).alias("record_key"), "change_id")
+    return keys
+
+
 def check_primary_key(spark: SparkSession, base: str) -> DataFrame:
     """Transaction keys repeated (or NULL) among the insert rows of the
     transaction log, exact repeats included."""
@@ -53,8 +72,8 @@ def check_foreign_key(spark: SparkSession, base: str) -> DataFrame:
     use_utc(spark)
     at = F.lit(FINAL_POLL).cast("timestamp")
     tl, pl = cl.txn_log(base), cl.plan_log(base)
-    txns = cl.state_as_of(tl.read(spark), tl.key, at)
-    plans = cl.state_as_of(pl.read(spark), pl.key, at)
+    txns = cl.state_as_of(tl.read(spark).select(*LOG_COLUMNS, "txn_id", "plan_id"), tl.key, at)
+    plans = cl.state_as_of(pl.read(spark).select(*LOG_COLUMNS, "plan_id"), pl.key, at)
     return ck.check_foreign_key(txns, plans, "plan_id", "plan_id", "txn_id")
 
 
@@ -94,7 +113,7 @@ def reconcile_source_target(spark: SparkSession, base: str) -> DataFrame:
     ``deleted_in_source`` (loaded, since deleted)."""
     res = jobs.scheduled_warehouse(spark, base)
     parts = []
-    for name, state in _final_states(spark, base).items():
+    for name, state in _final_keys(spark, base).items():
         src = state.select("record_key", F.col("change_id").alias("src_change"))
         tgt = res.warehouse.raw(name).read().select("record_key", F.col("change_id").alias("tgt_change"))
         j = src.join(tgt, "record_key", "full_outer")
@@ -179,7 +198,7 @@ def check_plan_owner_key(spark: SparkSession, base: str) -> DataFrame:
 def approx_key_counts(spark: SparkSession, base: str) -> DataFrame:
     """Estimated distinct keys per final source state and per raw table."""
     res = jobs.scheduled_warehouse(spark, base)
-    states = _final_states(spark, base)
+    states = _final_keys(spark, base)
     parts = []
     for n in jobs.SOURCE_ORDER:
         s = est.approx_distinct(states[n], "record_key", "source_keys")
@@ -195,15 +214,16 @@ def lateness_quantiles(spark: SparkSession, base: str) -> DataFrame:
     use_utc(spark)
     parts = []
     for name, log in jobs.logs(base).items():
-        rows = log.read(spark).where(F.col("op") != "delete").dropDuplicates(["change_id"])
+        rows = log.read(spark).where(F.col("op") != "delete")
         if name == "users":
             doc = F.parse_json(F.col("doc"))
             cur = C.document_cursor_instant(V.field(doc, "last_updated_at"))
         else:
             cur = F.col("updated_at")
         late = rows.select(
-            ((F.unix_micros("committed_at") - F.unix_micros(cur)) / F.lit(1_000_000.0)).alias("lateness")
-        ).where(F.col("lateness").isNotNull())
+            "change_id",
+            ((F.unix_micros("committed_at") - F.unix_micros(cur)) / F.lit(1_000_000.0)).alias("lateness"),
+        ).dropDuplicates(["change_id"]).where(F.col("lateness").isNotNull())
         q = est.approx_quantiles(late, "lateness", [0.5, 0.9, 0.99, 0.999], ["q50", "q90", "q99", "q999"])
         parts.append(q.select(F.lit(name).alias("source"), "*"))
     return _union(parts)

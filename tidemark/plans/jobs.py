@@ -106,16 +106,7 @@ def sync_all_runs(spark: SparkSession, base: str) -> DataFrame:
     """Every key the three raw tables hold after the scheduled loads, with
     its stored cursor and the last run that wrote it."""
     res = scheduled_warehouse(spark, base)
-    parts = [
-        res.warehouse.raw(n).read().select(
-            F.lit(n).alias("source"), "record_key", "cursor", "loaded_run_id"
-        )
-        for n in SOURCE_ORDER
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return sync_all_frame(res)
 
 
 # -- models --------------------------------------------------------------
@@ -124,14 +115,18 @@ def sync_all_runs(spark: SparkSession, base: str) -> DataFrame:
 _MARTS: dict[tuple, dict] = {}
 
 
+def _publish(spark: SparkSession, res: ScheduleResult, prefix: str = "") -> dict[str, tuple[str, DataFrame]]:
+    raw = res.warehouse.raw
+    marts = md.Marts(spark, res.warehouse.root, prefix)
+    return md.build_marts(marts, raw("users"), raw("savings_plan"), raw("savings_transaction"))
+
+
 def _marts(spark: SparkSession, base: str) -> dict[str, tuple[str, DataFrame]]:
     res = scheduled_warehouse(spark, base)
     key = ("marts", spark.sparkContext.applicationId, os.path.abspath(base))
     with _LOCK:
         if key not in _MARTS:
-            raw = raw_frames(res)
-            marts = md.Marts(spark, res.warehouse.root)
-            _MARTS[key] = md.build_marts(marts, raw["users"], raw["savings_plan"], raw["savings_transaction"])
+            _MARTS[key] = _publish(spark, res)
         return _MARTS[key]
 
 
@@ -139,9 +134,7 @@ def build_marts(spark: SparkSession, base: str) -> DataFrame:
     """Publish the staging views and overwrite the dimensions and fact over
     the scheduled raw tables; one row per model with its kind and row count."""
     res = scheduled_warehouse(spark, base)
-    raw = raw_frames(res)
-    marts = md.Marts(spark, res.warehouse.root)
-    built = md.build_marts(marts, raw["users"], raw["savings_plan"], raw["savings_transaction"])
+    built = _publish(spark, res)
     rows = [(name, kind, df.count()) for name, (kind, df) in built.items()]
     return spark.createDataFrame(rows, "model string, kind string, n_rows bigint")
 
@@ -248,8 +241,8 @@ def _merged_batches(res: ScheduleResult, name: str) -> DataFrame | None:
     b = res.warehouse.batches(name)
     if b is None:
         return None
-    ok = [r["run_id"] for r in res.reports if r["source"] == name and r["merged"] and r["extracted"] > 0]
-    return b.where(F.col("run_id").isin(ok))
+    ok = [r["attempt"] for r in res.reports if r["source"] == name and r["merged"] and r["extracted"] > 0]
+    return b.where(F.col("attempt").isin(ok))
 
 
 def merge_actions_per_run(spark: SparkSession, base: str) -> DataFrame:
@@ -360,8 +353,7 @@ def full_refresh_marts(spark: SparkSession, base: str) -> DataFrame:
     marts over them; returns the transaction fact."""
     last = schedule(spark, base)[-1]
     res = run_full_schedule(spark, base, runs=[ld.Run(last.run_id, last.poll_micros, None)], label="full-refresh")
-    raw = raw_frames(res)
-    built = md.build_marts(md.Marts(spark, res.warehouse.root), raw["users"], raw["savings_plan"], raw["savings_transaction"])
+    built = _publish(spark, res, "full_refresh_")
     return built["fct_transactions"][1]
 
 
@@ -501,8 +493,12 @@ def extract_live_collection(spark: SparkSession, base: str) -> DataFrame:
     the way in (the collection is only read)."""
     res = scheduled_warehouse(spark, base)
     marks = _last_run_watermarks(res)
+    last = max(res.runs, key=lambda run: run.run_id)
+    at = ld.micros_literal(last.poll_micros)
     log = cl.user_log(base)
-    docs = cl.state_as_of(log.read(spark), log.key, _at(FINAL_POLL)).where(F.col("doc").isNotNull())
-    loaded = res.warehouse.raw("users").read().select("record_key")
-    out = live.changed_documents(docs, loaded, _at(FINAL_POLL), ld.micros_literal(marks.get("users", 0)))
+    docs = cl.state_as_of(log.read(spark), log.key, at).where(F.col("doc").isNotNull())
+    earlier = [r["version"] for r in res.reports if r["source"] == "users" and r["run_id"] < last.run_id and r["version"]]
+    table = res.warehouse.raw("users")
+    loaded = table.read(max(earlier)) if earlier else table.read().limit(0)
+    out = live.changed_documents(docs, loaded.select("record_key"), at, ld.micros_literal(marks.get("users", 0)))
     return out.select(F.col("record_key").alias("doc_id"), "cursor", "stamped")

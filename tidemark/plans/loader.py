@@ -19,6 +19,7 @@ transactions.
 from __future__ import annotations
 
 import threading
+import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
@@ -30,21 +31,7 @@ from pyspark.sql import types as T
 from tidemark.operators import incremental as inc
 from tidemark.operators import records as rec
 from tidemark.sources import changelog as cl
-from tidemark.sources.raw_table import RawTable, list_dirs, remove_own_folder, stage
-
-REPORT_SCHEMA = T.StructType(
-    [
-        T.StructField("run_id", T.LongType()),
-        T.StructField("source", T.StringType()),
-        T.StructField("poll_at", T.TimestampType()),
-        T.StructField("watermark_used", T.TimestampType()),
-        T.StructField("extracted", T.LongType()),
-        T.StructField("updated", T.LongType()),
-        T.StructField("inserted", T.LongType()),
-        T.StructField("target_rows", T.LongType()),
-        T.StructField("merged", T.BooleanType()),
-    ]
-)
+from tidemark.sources.raw_table import RAW_SCHEMA, RawTable, list_dirs, remove_own_folder, stage
 
 
 def micros_literal(micros: int) -> Column:
@@ -106,6 +93,10 @@ def collection_from_log(log: cl.ChangeLog, spark: SparkSession, cursor_field: st
 
 RAW_FRAME = ["record_key", "cursor", "stamped", "change_id", "data"]
 
+# The log's own key beside the record's key.  Two documents of a log can hold
+# the same ``_id``; they stay two rows, so that the batch's key check sees them.
+SLICE_FRAME = [*RAW_FRAME, "source_key"]
+
 
 class LogSlices:
     """A change log cut at the poll instants of a schedule.
@@ -150,8 +141,9 @@ class LogSlices:
             .agg(F.max_by(F.struct(*cols), F.struct("committed_at", "change_id")).alias("_row"))
             .select(log_key, "_interval", "_row.*")
             .withColumn("deleted", F.col("op") == F.lit("delete"))
+            .withColumn("source_key", F.col(log_key))
         )
-        out = to_raw(latest, ["_interval", "committed_at", "deleted"])
+        out = to_raw(latest, ["_interval", "committed_at", "deleted", "source_key"])
         out.write.partitionBy("_interval").mode("errorifexists").parquet(path)
         return cls(spark, path)
 
@@ -166,7 +158,7 @@ class LogSlices:
         df = df.where(cond)
         if after is not None and upto - after == 1:
             return df
-        return cl.latest_per_key(df, "record_key", keep_deletes=True)
+        return cl.latest_per_key(df, "source_key", keep_deletes=True)
 
 
 @dataclass
@@ -185,19 +177,20 @@ class Warehouse:
         return self.tables[source]
 
     def staging_path(self, source: str, run_id: int) -> str:
-        """Where a run lands its batch of a source; one batch per run."""
-        return f"{self.root}/batches/{source}/run_id={run_id}"
+        """Where one attempt of a run lands its batch of a source."""
+        return f"{self.root}/batches/{source}/run_id={run_id}/attempt=a-{uuid.uuid4().hex[:12]}"
 
     def report_path(self) -> str:
         return f"{self.root}/reports/load_report"
 
     def batches(self, source: str) -> DataFrame | None:
-        """Every staged batch of a source, with its ``run_id`` taken from
-        the folder name; None when the source never had a batch."""
+        """Every staged batch of a source, with its ``run_id`` and ``attempt``
+        taken from the folder names; None when the source never had a batch."""
         base = f"{self.root}/batches/{source}"
         if not list_dirs(self.spark, base):
             return None
-        return self.spark.read.parquet(base)
+        schema = T.StructType([*RAW_SCHEMA.fields, T.StructField("run_id", T.LongType()), T.StructField("attempt", T.StringType())])
+        return self.spark.read.schema(schema).parquet(base).drop("loaded_run_id")
 
 
 def _failing(records: DataFrame) -> DataFrame:
@@ -226,7 +219,7 @@ def sync_source(
     table = wh.raw(source.name)
     before = table.stats()
     at = micros_literal(poll_micros)
-    snapshot = source.snapshot(at) if candidates is None else candidates
+    snapshot = source.snapshot(at) if candidates is None else candidates.select(*RAW_FRAME)
     if source.is_collection:
         snapshot = rec.backfill_cursor(snapshot, table.read().select("record_key"), at, source.cursor_field)
     threshold = micros_literal(before.watermark_micros - lookback_micros)
@@ -248,6 +241,7 @@ def sync_source(
         "inserted": 0,
         "target_rows": before.rows,
         "merged": True,
+        "attempt": staging.rsplit("=", 1)[1],
         "version": table.current_version(),
         "threshold_micros": before.watermark_micros - lookback_micros,
         "watermark_after_micros": before.watermark_micros,
@@ -321,21 +315,37 @@ def run_schedule(
     Sources run as a wavefront, one thread per source: run ``i`` of a
     source starts once run ``i`` of the source before it has finished, so
     up to one run per source is in flight and their small Spark jobs
-    overlap, while each run still sees the previous source succeed first."""
+    overlap, while each run still sees the previous source succeed first.
+
+    An error other than a planned failure stops all sources after their
+    current run and is raised here.  The raw tables then hold what was merged
+    before it, and calling this again with the remaining runs goes on there."""
     order = order or tuple(s.name for s in sources)
     polls = [r.poll_micros for r in schedule]
     ordered = all(a <= b for a, b in zip(polls, polls[1:]))
     slices = {}
-    if incremental and ordered:
+    if incremental and ordered and len(schedule) > 1:
         for s in sources:
             if s.slicer is not None:
-                slices[s.name] = s.slicer(polls, f"{wh.root}/slices/{s.name}")
+                slices[s.name] = s.slicer(polls, f"{wh.root}/slices/{s.name}-{uuid.uuid4().hex[:12]}")
     reports: list[dict] = []
     lock = threading.Lock()
     done: dict[tuple[int, str], threading.Event] = {
         (i, src.name): threading.Event() for i in range(len(schedule)) for src in sources
     }
     reached: dict[tuple[int, str], bool] = {}
+    stopped = threading.Event()
+
+    def guarded(pos_in_list: int, source: Source) -> None:
+        """All runs of one source; whatever happens, nobody waits for it after."""
+        try:
+            chain(pos_in_list, source)
+        except BaseException:
+            stopped.set()
+            raise
+        finally:
+            for idx in range(len(schedule)):
+                done[(idx, source.name)].set()
 
     def chain(pos_in_list: int, source: Source) -> None:
         """All runs of one source.  Run ``i`` of a source waits for run ``i``
@@ -350,9 +360,11 @@ def run_schedule(
             try:
                 if prev_src is not None:
                     done[(idx, prev_src)].wait()
-                    if not reached.get((idx, prev_src)):
-                        reached[key] = False
-                        continue
+                if stopped.is_set():
+                    return
+                if prev_src is not None and not reached.get((idx, prev_src)):
+                    reached[key] = False
+                    continue
                 stop_at = order.index(run.fails_before) if run.fails_before in order else len(order)
                 pos = order.index(source.name)
                 if pos > stop_at:
@@ -377,9 +389,11 @@ def run_schedule(
                 done[key].set()
 
     with ThreadPoolExecutor(max_workers=max(1, len(sources))) as pool:
-        futures = [pool.submit(chain, i, src) for i, src in enumerate(sources)]
-        for f in futures:
-            f.result()
+        futures = [pool.submit(guarded, i, src) for i, src in enumerate(sources)]
+        errors = [f.exception() for f in futures]
+    for error in errors:
+        if error is not None:
+            raise error
     reports.sort(key=lambda r: (r["run_id"], order.index(r["source"])))
     if write_report:
         write_reports(wh, reports)
@@ -390,10 +404,10 @@ def _candidates(slices: LogSlices, after: int | None, upto: int, carry: DataFram
     """Rows of the source state that can qualify now: the latest changes of
     the new intervals, plus carried rows whose key did not change since."""
     changed = slices.window(after, upto)
-    fresh = changed.where(~F.col("deleted")).select(*RAW_FRAME)
+    fresh = changed.where(~F.col("deleted")).select(*SLICE_FRAME)
     if after is None or carry is None:
         return fresh
-    kept = carry.join(changed.select("record_key"), "record_key", "left_anti")
+    kept = carry.join(changed.select("source_key"), "source_key", "left_anti")
     return fresh.unionByName(kept)
 
 
@@ -422,9 +436,9 @@ def _carry(wh: Warehouse, source: Source, r: dict, candidates: DataFrame, lookba
             wh.raw(source.name).read().select("record_key"), "record_key", "left_anti"
         )
         rows = rows.unionByName(unloaded)
-    path = f"{wh.root}/carry/{source.name}/run_id={r['run_id']}"
-    rows.select(*RAW_FRAME).write.mode("errorifexists").parquet(path)
-    return wh.spark.read.parquet(path).select(*RAW_FRAME)
+    path = f"{wh.root}/carry/{source.name}/{r['run_id']}-{uuid.uuid4().hex[:12]}"
+    rows.select(*SLICE_FRAME).write.mode("errorifexists").parquet(path)
+    return wh.spark.read.parquet(path)
 
 
 def write_reports(wh: Warehouse, rows: list[dict]) -> None:
@@ -467,7 +481,3 @@ def reports_frame(spark: SparkSession, rows: list[dict]) -> DataFrame:
         "target_rows",
         "merged",
     )
-
-
-def read_reports(wh: Warehouse) -> DataFrame:
-    return wh.spark.read.schema(REPORT_SCHEMA).parquet(wh.report_path())

@@ -16,6 +16,7 @@ document ``_id``.  The fact joins to ``dim_users.uid``.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators.joins import skew_split_join
 from tidemark.operators.records import project_typed
-from tidemark.sources.raw_table import VersionedTable
+from tidemark.sources.raw_table import RawTable, VersionedTable
 
 # (raw field, type, model column) for each staging model.
 USER_COLUMNS = [
@@ -104,17 +105,26 @@ def fct_transactions(stg_txns: DataFrame, dim_plans: DataFrame) -> DataFrame:
 
 @dataclass
 class Marts:
-    """Where published tables live; views are session temp views."""
+    """Where published tables live; views are session temp views, whose names
+    start with ``prefix`` so that warehouses of one session can keep apart."""
 
     spark: SparkSession
     root: str
+    prefix: str = ""
 
     def table_path(self, name: str) -> str:
         return f"{self.root}/marts/{name}"
 
-    def publish_view(self, name: str, df: DataFrame) -> DataFrame:
-        df.createOrReplaceTempView(name)
-        return self.spark.table(name)
+    def publish_view(self, name: str, model: Callable[[DataFrame], DataFrame], raw: RawTable) -> DataFrame:
+        """A view of a raw table that also shows what later merges commit."""
+        view = self.prefix + name
+
+        def publish() -> None:
+            model(raw.read()).createOrReplaceTempView(view)
+
+        publish()
+        raw.on_commit[view] = publish
+        return self.spark.table(view)
 
     def overwrite_table(self, name: str, df: DataFrame) -> DataFrame:
         """Replace all rows of a table; readers of the new table see only the
@@ -122,13 +132,13 @@ class Marts:
         return VersionedTable(self.spark, self.table_path(name), name).replace(df)
 
 
-def build_marts(marts: Marts, raw_users: DataFrame, raw_plans: DataFrame, raw_txns: DataFrame) -> dict[str, tuple[str, DataFrame]]:
+def build_marts(marts: Marts, raw_users: RawTable, raw_plans: RawTable, raw_txns: RawTable) -> dict[str, tuple[str, DataFrame]]:
     """Publish the three staging views and overwrite the two dimensions and
     the fact, plans before the fact.  Returns ``name -> (kind, frame)``."""
     out: dict[str, tuple[str, DataFrame]] = {}
-    v_users = marts.publish_view("stg_users", stg_users(raw_users))
-    v_plans = marts.publish_view("stg_savings_plans", stg_savings_plans(raw_plans))
-    v_txns = marts.publish_view("stg_savings_transactions", stg_savings_transactions(raw_txns))
+    v_users = marts.publish_view("stg_users", stg_users, raw_users)
+    v_plans = marts.publish_view("stg_savings_plans", stg_savings_plans, raw_plans)
+    v_txns = marts.publish_view("stg_savings_transactions", stg_savings_transactions, raw_txns)
     out["stg_users"] = ("view", v_users)
     out["stg_savings_plans"] = ("view", v_plans)
     out["stg_savings_transactions"] = ("view", v_txns)

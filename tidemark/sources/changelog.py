@@ -132,12 +132,3 @@ def state_as_of(log: DataFrame, key: str, at: Column, keep_deletes: bool = False
     """The source as it stood at instant ``at``: per key the latest log row
     committed by ``at``; keys whose latest row is a delete are absent."""
     return latest_per_key(log.where(F.col("committed_at") <= at), key, keep_deletes)
-
-
-def changes_between(log: DataFrame, key: str, after: Column | None, upto: Column) -> DataFrame:
-    """Per key changed in ``(after, upto]``, its latest row in that window,
-    deletes included.  With ``after`` NULL the window starts at the beginning."""
-    window = F.col("committed_at") <= upto
-    if after is not None:
-        window = window & (F.col("committed_at") > after)
-    return latest_per_key(log.where(window), key, keep_deletes=True)

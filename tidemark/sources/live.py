@@ -13,7 +13,7 @@ Parquet export) is filtered the same way and parallelised by its reader.
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,16 +38,22 @@ def changed_rows_capped(df: DataFrame, cursor: str, watermark: Column) -> DataFr
     return df.where(c.isNotNull() & (c > watermark) & (c <= cap))
 
 
-def cursor_slices(low: datetime, high: datetime, parts: int) -> list[tuple[datetime, datetime]]:
-    """``parts`` consecutive ``(lo, hi]`` slices covering ``(low, high]``."""
-    parts = max(1, parts)
-    step = (high - low) / parts
-    bounds = [low + step * i for i in range(parts)] + [high]
-    return [(bounds[i], bounds[i + 1]) for i in range(parts) if bounds[i + 1] > bounds[i]] or [(low, high)]
+def cursor_slices(low: int, high: int, parts: int) -> list[tuple[int, int]]:
+    """Up to ``parts`` consecutive ``(lo, hi]`` slices covering ``(low, high]``."""
+    bounds = sorted({low + (high - low) * i // max(1, parts) for i in range(max(1, parts) + 1)})
+    return list(zip(bounds, bounds[1:]))
 
 
-def _sql_ts(ts: datetime) -> str:
-    return ts.astimezone(timezone.utc).strftime("TIMESTAMP '%Y-%m-%d %H:%M:%S.%f'")
+def range_predicates(cursor: str, low: int, high: int, parts: int) -> list[str]:
+    """SQL conditions that split ``(low, high]``, in microseconds since the
+    epoch.  Literals name their offset, so neither the driver's nor the
+    database's time zone shifts them."""
+
+    def literal(micros: int) -> str:
+        instant = datetime(1970, 1, 1) + timedelta(microseconds=micros)
+        return f"TIMESTAMP WITH TIME ZONE '{instant:%Y-%m-%d %H:%M:%S.%f}+00:00'"
+
+    return [f"{cursor} > {literal(lo)} AND {cursor} <= {literal(hi)}" for lo, hi in cursor_slices(low, high, parts)]
 
 
 def jdbc_changed_rows(
@@ -55,7 +61,7 @@ def jdbc_changed_rows(
     url: str,
     table: str,
     cursor: str,
-    watermark: datetime,
+    watermark_micros: int,
     properties: dict | None = None,
     parts: int = 8,
 ) -> DataFrame:
@@ -65,17 +71,11 @@ def jdbc_changed_rows(
     ``table`` and ``cursor`` are identifiers of the source database; quote
     them as it requires."""
     props = dict(properties or {})
-    cap_row = spark.read.jdbc(url, f"(SELECT MAX({cursor}) AS cap FROM {table}) cap_query", properties=props).first()
-    cap = cap_row["cap"] if cap_row else None
-    if cap is None:
-        return spark.read.jdbc(url, table, predicates=["1 = 0"], properties=props)
-    if cap.tzinfo is None:
-        cap = cap.replace(tzinfo=timezone.utc)
-    low = watermark if watermark.tzinfo else watermark.replace(tzinfo=timezone.utc)
-    if cap <= low:
+    cap_row = spark.read.jdbc(url, f"(SELECT MAX({cursor}) AS cap FROM {table}) cap_query", properties=props).select(F.unix_micros(F.col("cap").cast("timestamp"))).first()
+    cap = cap_row[0] if cap_row else None
+    if cap is None or cap <= watermark_micros:
         return spark.read.jdbc(url, table, predicates=["1 = 0"], properties=props)
-    preds = [f"{cursor} > {_sql_ts(lo)} AND {cursor} <= {_sql_ts(hi)}" for lo, hi in cursor_slices(low, cap, parts)]
-    return spark.read.jdbc(url, table, predicates=preds, properties=props)
+    return spark.read.jdbc(url, table, predicates=range_predicates(cursor, watermark_micros, cap, parts), properties=props)
 
 
 def changed_documents(

@@ -4,14 +4,15 @@ version of each key.
 Plain Parquet has no ``MERGE``, and a table cannot be overwritten while it
 is being read, so a raw table is a folder of immutable versions::
 
-    <path>/v00001/part-*.parquet, _SUCCESS
-    <path>/v00002/...
+    <path>/v00001-5f0c2a9b/part-*.parquet, _SUCCESS
+    <path>/v00002-91d3e07c/...
 
 A merge writes the whole new version into a new folder; the output
 committer writes ``_SUCCESS`` only when every task has committed.  Readers
 take the highest version that has ``_SUCCESS``, so a write that fails half
 way leaves the table, and the watermark derived from it, unchanged, and the
-next attempt needs no repair.  One writer per table is assumed.
+next attempt, which writes to a folder of its own, needs no repair.  One
+writer per table is assumed.
 
 Beside ``data`` each record carries its load metadata: ``record_key``
 (text), ``cursor`` (instant), ``stamped``, ``change_id`` and
@@ -22,10 +23,12 @@ extracting it from the variant.
 
 from __future__ import annotations
 
+import re
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -79,16 +82,29 @@ class VersionedTable:
         self.path = path.rstrip("/")
         self.name = name or self.path.rsplit("/", 1)[-1]
         self._known_current: int | None = None
-
-    def _version_path(self, v: int) -> str:
-        return f"{self.path}/v{v:05d}"
-
-    def _all_versions(self) -> list[int]:
-        return sorted(int(n[1:]) for n in list_dirs(self.spark, self.path) if n.startswith("v") and n[1:].isdigit())
+        self._folders: dict[int, str] = {}
 
     def versions(self) -> list[int]:
-        """Committed versions, oldest first."""
-        return [v for v in self._all_versions() if exists(self.spark, f"{self._version_path(v)}/{SUCCESS}")]
+        """Committed versions, oldest first.  Folders that a failed write
+        left behind have no ``_SUCCESS`` and are passed over."""
+        for name in list_dirs(self.spark, self.path):
+            match = re.fullmatch(r"v(\d+)-[0-9a-f]+", name)
+            if match and int(match[1]) not in self._folders and exists(self.spark, f"{self.path}/{name}/{SUCCESS}"):
+                self._folders[int(match[1])] = f"{self.path}/{name}"
+        return sorted(self._folders)
+
+    def version_path(self, v: int) -> str:
+        """The folder of a committed version."""
+        if v not in self._folders:
+            self.versions()
+        return self._folders[v]
+
+    def _new_folder(self, v: int) -> str:
+        return f"{self.path}/v{v:05d}-{uuid.uuid4().hex[:8]}"
+
+    def _committed(self, v: int, path: str) -> None:
+        self._folders[v] = path
+        self._known_current = max(v, self._known_current or 0)
 
     def current_version(self) -> int | None:
         """The newest committed version.  Listed from storage once, then
@@ -105,15 +121,13 @@ class VersionedTable:
             fs.mkdirs(p)
 
     def _next_version(self) -> int:
-        existing = self._all_versions()
-        return (existing[-1] + 1) if existing else 1
+        return (self.current_version() or 0) + 1
 
     def write_version(self, df: DataFrame, v: int) -> str:
         """Write ``df`` as version ``v``; it becomes current once committed."""
-        path = self._version_path(v)
+        path = self._new_folder(v)
         df.write.mode("errorifexists").parquet(path)
-        if self._known_current is None or v > self._known_current:
-            self._known_current = v
+        self._committed(v, path)
         return path
 
     def replace(self, df: DataFrame) -> DataFrame:
@@ -128,6 +142,8 @@ class RawTable(VersionedTable):
     def __init__(self, spark: SparkSession, path: str, name: str = ""):
         super().__init__(spark, path, name)
         self._stats: dict[int, VersionStats] = {}
+        #: Called after each commit, so that what is built on the table follows it.
+        self.on_commit: dict[str, Callable[[], None]] = {}
 
     def read(self, version: int | None = None) -> DataFrame:
         """The records of a version (default: the current one); an empty
@@ -135,7 +151,7 @@ class RawTable(VersionedTable):
         v = self.current_version() if version is None else version
         if v is None:
             return self.spark.createDataFrame([], RAW_SCHEMA)
-        return self.spark.read.schema(RAW_SCHEMA).parquet(self._version_path(v))
+        return self.spark.read.schema(RAW_SCHEMA).parquet(self.version_path(v))
 
     def stats(self, version: int | None = None) -> VersionStats:
         """Row count and watermark (latest cursor, epoch when none) of a
@@ -169,10 +185,13 @@ class RawTable(VersionedTable):
             F.count(F.lit(1)).alias("rows"),
             F.unix_micros(F.coalesce(F.max("cursor"), epoch())).alias("wm"),
         )
-        observed.write.mode("errorifexists").parquet(self._version_path(v))
-        self._known_current = v
+        path = self._new_folder(v)
+        observed.write.mode("errorifexists").parquet(path)
+        self._committed(v, path)
         got = obs.get
         self._stats[v] = VersionStats(int(got["rows"]), int(got["wm"]))
+        for follow in self.on_commit.values():
+            follow()
         return v
 
 
@@ -181,21 +200,17 @@ def stage(spark: SparkSession, batch: DataFrame, path: str) -> tuple[DataFrame,
 
     Returns the staged frame (read back from ``path``), its row count, the
     number of rows with a NULL key and the largest number of rows sharing a
-    key.  All three are observed during the write itself: the key count is a
-    window over ``record_key``, which reuses the batch's partitioning when
-    the batch was built by a grouping on the same key."""
+    key.  The records themselves are not shuffled for this: only their keys
+    are read back and grouped."""
     obs = Observation(f"stage_{uuid.uuid4().hex}")
-    per_key = F.count(F.lit(1)).over(Window.partitionBy("record_key"))
-    observed = batch.withColumn("_per_key", per_key).observe(
-        obs,
-        F.count(F.lit(1)).alias("rows"),
-        F.sum(F.when(F.col("record_key").isNull(), 1).otherwise(0)).alias("null_keys"),
-        F.max("_per_key").alias("max_per_key"),
-    ).drop("_per_key")
-    observed.write.mode("errorifexists").parquet(path)
-    got = obs.get
+    batch.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
+    rows = int(obs.get["rows"])
     staged = spark.read.schema(batch.schema).parquet(path)
-    return staged, int(got["rows"]), int(got["null_keys"] or 0), int(got["max_per_key"] or 0)
+    if not rows:
+        return staged, 0, 0, 0
+    per_key = staged.groupBy("record_key").agg(F.count(F.lit(1)).alias("n"))
+    found = per_key.agg(F.sum(F.when(F.col("record_key").isNull(), F.col("n"))).alias("null_keys"), F.max("n").alias("most")).first()
+    return staged, rows, int(found["null_keys"] or 0), int(found["most"])
 
 
 def remove_own_folder(spark: SparkSession, path: str) -> None:

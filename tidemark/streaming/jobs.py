@@ -165,4 +165,4 @@ def fact_frame(spark: SparkSession, fact: VersionedTable) -> DataFrame:
     v = fact.current_version()
     if v is None:
         raise RuntimeError("the fact stream produced no version")
-    return spark.read.parquet(fact._version_path(v))
+    return spark.read.parquet(fact.version_path(v))

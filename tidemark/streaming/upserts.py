@@ -33,7 +33,7 @@ from pyspark.sql import types as T
 from tidemark.operators import incremental as inc
 from tidemark.operators import records as rec
 from tidemark.sources import changelog as cl
-from tidemark.sources.raw_table import VersionedTable, exists
+from tidemark.sources.raw_table import VersionedTable
 
 STREAM_SCHEMA = T.StructType(
     [
@@ -58,10 +58,10 @@ class StreamTable(VersionedTable):
         v = self.current_version() if version is None else version
         if v is None:
             return self.spark.createDataFrame([], STREAM_SCHEMA)
-        return self.spark.read.schema(STREAM_SCHEMA).parquet(self._version_path(v))
+        return self.spark.read.schema(STREAM_SCHEMA).parquet(self.version_path(v))
 
     def has_batch(self, batch_id: int) -> bool:
-        return exists(self.spark, f"{self._version_path(batch_id + 1)}/_SUCCESS")
+        return batch_id + 1 in self.versions()
 
     def commit_batch(self, records: DataFrame, batch_id: int) -> DataFrame:
         path = self.write_version(records.select(*[f.name for f in STREAM_SCHEMA.fields]), batch_id + 1)
