@@ -117,6 +117,9 @@ def test_malformed_document_fails_the_scan(spark):
     bad = _docs(spark, ['{"_id": 1}', '{"_id": '])
     with pytest.raises(Exception):
         documents.scan_documents(bad).collect()
+    with pytest.raises(Exception):
+        documents.scan_documents(bad).count()
+    assert documents.scan_documents(_docs(spark, ['{"_id": 1}', None])).count() == 2
 
 
 def test_failed_merge_leaves_table_and_watermark(spark, tmp_path):

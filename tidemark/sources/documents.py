@@ -1,14 +1,13 @@
 """Document sources: schemaless documents as one ``variant`` each.
 
-Documents arrive either as a text column of extended JSON (a change log, a
-connector's output) or as a JSON-lines export.  Both paths parse strictly:
-one malformed document fails the read instead of becoming NULL and being
-dropped by a later filter.
+Documents arrive as a text column of extended JSON (a change log, a
+connector's output) and are parsed strictly: one malformed document fails the
+read instead of becoming NULL and being dropped by a later filter.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -16,14 +15,7 @@ def scan_documents(rows: DataFrame, text: str = "doc") -> DataFrame:
     """Parse a text column of JSON documents into ``document`` (variant).
 
     ``parse_json`` raises on malformed text and on duplicate keys, so the
-    whole job fails on the first bad document."""
-    return rows.withColumn("document", F.parse_json(F.col(text)))
-
-
-def read_json_documents(spark: SparkSession, path: str) -> DataFrame:
-    """Read a JSON-lines export, one document per line, into a single
-    ``document`` variant column; a malformed line fails the read."""
-    return (
-        spark.read.options(singleVariantColumn="document", mode="FAILFAST")
-        .json(path)
-    )
+    whole job fails on the first bad document.  The filter drops nothing; it
+    keeps the parse in plans that use no parsed field, such as a count."""
+    parsed = rows.withColumn("document", F.parse_json(F.col(text)))
+    return parsed.where(F.col("document").isNotNull() | F.col(text).isNull())
