@@ -14,7 +14,7 @@ import os
 import threading
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions import variants as V
@@ -163,6 +163,23 @@ def fct_transactions(spark: SparkSession, base: str) -> DataFrame:
     return _marts(spark, base)["fct_transactions"][1]
 
 
+def fct_amount_by_currency(spark: SparkSession, base: str) -> DataFrame:
+    """Transactions and their total amount per UTC day, currency and side,
+    whatever the case and surrounding white space of the two."""
+
+    def trimmed(name: str) -> Column:
+        return F.regexp_replace(name, r"^\s+|\s+$", "")
+
+    groups = [
+        F.to_date("txn_timestamp").alias("txn_date"),
+        F.upper(trimmed("currency")).alias("currency"),
+        F.lower(trimmed("side")).alias("side"),
+    ]
+    return fct_transactions(spark, base).groupBy(*groups).agg(
+        F.count(F.lit(1)).alias("n_txns"), F.sum("amount").cast("decimal(38,2)").alias("total_amount")
+    )
+
+
 # -- source states ---------------------------------------------------------
 
 
@@ -236,6 +253,19 @@ def load_report_runs(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def merge_versions_per_table(spark: SparkSession, base: str) -> DataFrame:
+    """The version history of each raw table: the run that wrote a version,
+    the records then held and the watermark.  Empty batches and failed
+    merges make no version."""
+    res = scheduled_warehouse(spark, base)
+    rows = []
+    for name in SOURCE_ORDER:
+        merges = sorted((r for r in res.reports if r["source"] == name and r["merged"] and r["extracted"]), key=lambda r: r["run_id"])
+        rows += [(name, n, r["run_id"], r["target_rows"], r["watermark_after_micros"]) for n, r in enumerate(merges, 1)]
+    versions = spark.createDataFrame(rows, "source string, version bigint, run_id bigint, n_rows bigint, micros bigint")
+    return versions.withColumn("watermark", F.timestamp_micros("micros")).drop("micros")
+
+
 def _merged_batches(res: ScheduleResult, name: str) -> DataFrame | None:
     """Staged batches of a source from runs whose merge went through."""
     b = res.warehouse.batches(name)
