@@ -275,6 +275,33 @@ def test_shared_passages(spark):
     assert passages.shared_passages(frame.limit(0)).count() == 0
 
 
+def test_passages_inside_other_paragraphs(spark):
+    """Each shared passage of the made-up texts stands in the middle of a line."""
+    rng = np.random.default_rng(10)
+    own = [prose(rng, 300).replace("w", f"{k}é") for k in range(6)]
+    passages_in = [prose(rng, n) for n in (50, 51, 90)]
+    rows = [(k, f"{own[k]} {passages_in[k % 3]}  {own[k][::-1]}") for k in range(5)] + [(5, own[5]), (6, None)]
+    frame = spark.createDataFrame(rows, "doc_id bigint, text string")
+    found = passages.shared_passages(frame).collect()
+    assert {(r.id, r.group_id, r.kept) for r in found} == {(0, 0, True), (3, 0, False), (1, 1, True), (4, 1, False)}
+    texts = dict(rows)
+    for r in found:
+        assert r.paragraph is None and r.n_words >= passages.MIN_WORDS
+        assert texts[r.id][r.start : r.end] in passages_in[r.id % 3]
+        assert len(texts[r.id][r.start : r.end].split()) == r.n_words
+    rest = dict(passages.without_repeated_passages(frame).collect())
+    changed = {k for k, text in rows if rest[k] != text}
+    assert changed == {3, 4}
+
+
+@pytest.mark.parametrize(
+    ("spans", "want"),
+    [([(0, 2)], "cd ef\ngh"), ([(3, 5)], "ab\n ef\ngh"), ([(3, 8)], "ab\ngh"), ([(9, 11)], "ab\ncd ef"), ([(3, 8), (9, 11)], "ab"), ([(0, 11), (3, 5)], "")],
+)
+def test_cut_spans(spans, want):
+    assert passages.without_spans("ab\ncd ef\ngh", spans) == want
+
+
 def test_links_connect_what_similar_pairs_connect():
     rng = np.random.default_rng(9)
     members = [(bytes([n]), frozenset((rng.integers(0, 4) * 100 + rng.permutation(24)[:21]).tolist())) for n in range(60)]

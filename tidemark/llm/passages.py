@@ -4,13 +4,18 @@ Texts are compared paragraph by paragraph. MinHash values of a paragraph's
 word shingles, banded for high recall, bring similar paragraphs together; the
 exact Jaccard similarity of their shingles confirms each link, and connected
 paragraphs form a group of which one occurrence is kept.
+
+A passage can also stand in the middle of paragraphs that differ otherwise. Texts
+therefore choose runs of words by their hashes alone, so that equal passages
+choose equal runs, and runs that several documents chose are reported as well.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from numpy.lib.stride_tricks import sliding_window_view
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
@@ -20,8 +25,10 @@ from tidemark.llm.words import shingle_hashes, spaced_words
 
 SHINGLE = 5
 SIMILARITY = 0.8
-#: Shorter paragraphs are phrases that many texts may share by right.
+#: Shorter paragraphs and runs are phrases that many texts may share by right.
 MIN_WORDS = 20
+#: A passage of this many words is found wherever it stands.
+PASSAGE_WORDS = 50
 #: With 10 bands of 4 values, paragraphs at the similarity limit meet with a chance of 99.4 %.
 BANDS = 10
 BAND_ROWS = 4
@@ -29,6 +36,8 @@ BAND_ROWS = 4
 GROUP_ROWS = 512
 
 _VALUES = np.random.default_rng(1).integers(1, 1 << 63, size=(2, BANDS * BAND_ROWS, 1), dtype=np.uint64)
+WHITE_SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
+RUNS = "array<struct<hash:bigint,word:bigint,start:bigint,end:bigint>>"
 PARAGRAPHS = "array<struct<nth:int,start:int,end:int,n_words:int,digest:binary,bands:array<bigint>>>"
 
 
@@ -98,12 +107,68 @@ def _link_column(members: str) -> Column:
     return confirm(members)
 
 
-def _normal_words(text: str) -> Column:
+def _normal_words(line: str, digest: str) -> Column:
+    """The line's words; null if they are not those of the digest."""
+
     @F.arrow_udf("binary")
-    def join(texts: pa.Array) -> pa.Array:
-        return pa.array([b" ".join(spaced_words(text.as_py())) for text in texts], pa.binary())
+    def join(lines: pa.Array, digests: pa.Array) -> pa.Array:
+        words = (b" ".join(spaced_words(line.as_py())) for line in lines)
+        return pa.array([w if xxh3_128_digest(w) == d.as_py() else None for w, d in zip(words, digests)], pa.binary())
+
+    return join(F.col(line).cast("binary"), F.col(digest))
+
+
+def chosen_runs(text: bytes | None) -> np.ndarray:
+    """Hash, first word, start and end of some runs of ``MIN_WORDS`` words.
+
+    Each ``PASSAGE_WORDS`` consecutive words hold the run with the lowest hash
+    among theirs, whatever stands around them.
+    """
+    hashes = shingle_hashes(spaced_words(text), MIN_WORDS).view(np.int64)
+    reach = PASSAGE_WORDS - MIN_WORDS + 1
+    if len(hashes) < reach:
+        return np.empty((0, 4), np.int64)
+    word = np.unique(sliding_window_view(hashes, reach).argmin(axis=1) + np.arange(len(hashes) - reach + 1))
+    octets = np.frombuffer(text, np.uint8)
+    edges = np.flatnonzero(np.diff(np.r_[True, WHITE_SPACE[octets], True]))
+    points = np.r_[0, np.cumsum(octets & 0xC0 != 0x80)]
+    return np.stack([hashes[word], word, points[edges[2 * word]], points[edges[2 * (word + MIN_WORDS) - 1]]], axis=1)
+
+
+def _run_column(text: str) -> Column:
+    @F.arrow_udf(RUNS)
+    def choose(texts: pa.Array) -> pa.Array:
+        found = [chosen_runs(text.as_py()) for text in texts]
+        rows = np.concatenate([np.empty((0, 4), np.int64), *found])
+        offsets = np.cumsum([0, *map(len, found)]).astype(np.int32)
+        return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays([pa.array(c) for c in rows.T.copy()], ["hash", "word", "start", "end"]))
+
+    return choose(F.col(text).cast("binary"))
 
-    return join(F.col(text).cast("binary"))
+
+def _shared_runs(named: DataFrame, text: str) -> DataFrame:
+    """Chosen runs that at least two documents have, with the first of those in ``first``.
+
+    ``company`` stands for the documents that share a run.
+    """
+    runs = saved(named.select("id", F.explode(_run_column(text)).alias("run")).select("id", "run.*"))
+    holders = runs.groupBy("hash").agg(F.min("id").alias("first"), F.max("id").alias("last"), F.bit_xor(F.xxhash64("id")).alias("all")).where("first <> last")
+    company = F.unhex(F.md5(F.concat_ws(" ", "first", "last", "all").cast("binary")))
+    return runs.join(saved(holders.select("hash", "first", company.alias("company"))), "hash")
+
+
+def _stretches(runs: DataFrame, paragraphs: DataFrame) -> DataFrame:
+    """Overlapping runs of the same company, joined, where no shared paragraph has them."""
+    covered = F.max("covered").over(Window.partitionBy("id").orderBy("start"))
+    both = runs.unionByName(paragraphs.select("id", "start", F.col("end").alias("covered")), allowMissingColumns=True)
+    rest = both.withColumn("covered", covered).where("company is not null and (covered is null or covered <= start)")
+    in_order = Window.partitionBy("id", "company").orderBy("word")
+    apart = F.col("word") - F.lag("word").over(in_order) > MIN_WORDS
+    numbered = rest.withColumn("apart", apart.cast("int")).withColumn("stretch", F.coalesce(F.sum("apart").over(in_order), F.lit(0)))
+    whole = numbered.groupBy("id", "company", "stretch").agg(
+        F.min("start").cast("int").alias("start"), F.max("end").cast("int").alias("end"), (F.max("word") - F.min("word") + MIN_WORDS).cast("int").alias("n_words"), F.min("first").alias("group_id")
+    )
+    return whole.select("id", F.lit(None).cast("int").alias("paragraph"), "start", "end", "n_words", "group_id", F.col("company").alias("group_key"), (F.col("id") == F.col("group_id")).alias("kept"))
 
 
 def shared_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -114,35 +179,68 @@ def shared_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     passage), ``group_key`` (its digest) and ``kept``, true for the first
     occurrence by id and paragraph. Documents without text or id have no
     passages. Rows that share an id count as one document.
+
+    Where documents share a passage inside paragraphs that are not similar,
+    ``paragraph`` is null. Such passages of ``PASSAGE_WORDS`` words are always
+    found, shorter ones by chance; up to ``PASSAGE_WORDS - MIN_WORDS`` words at their ends may
+    be left out. Those that the same documents share form a group, and they are
+    kept in the first of them.
     """
-    named = docs.where(F.col(doc_id).isNotNull())
-    cut = named.select(F.col(doc_id).alias("id"), F.explode(_paragraph_column(text)).alias("p"))
+    named = docs.where(F.col(doc_id).isNotNull()).select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
+    cut = named.select("id", F.explode(_paragraph_column("text")).alias("p"))
     found = saved(cut.select("id", "p.*"))
     distinct = found.groupBy("digest").agg(F.min(F.struct("id", "nth")).alias("place"), F.first("bands").alias("bands"))
     distinct = saved(distinct)
-    keyed = distinct.select("digest", F.posexplode("bands").alias("band", "value")).select("digest", F.struct("band", "value").alias("key"))
+    keyed = distinct.select("digest", F.explode("bands").alias("key"))
     met = groups(keyed, "key", F.col("digest"), GROUP_ROWS).select(F.array_sort("members").alias("members")).distinct()
     met = saved(met.withColumn("met", F.monotonically_increasing_id())).select("met", F.explode("members").alias("digest"))
     wanted = distinct.join(met.select("digest").distinct(), "digest").select("digest", "place.*")
     by_document = wanted.groupBy("id").agg(F.collect_list(F.struct("nth", "digest")).alias("wanted"))
-    texts = named.select(F.col(doc_id).alias("id"), F.split(text, "\n").alias("lines")).join(by_document, "id")
+    texts = named.select("id", F.split("text", "\n").alias("lines")).join(by_document, "id")
     lines = texts.select(F.explode("wanted").alias("wanted"), "lines").select("wanted.digest", F.get("lines", F.col("wanted.nth")).alias("line"))
-    words = saved(lines.select("digest", _normal_words("line").alias("words")).dropDuplicates(["digest"]))
+    words = saved(lines.select("digest", _normal_words("line", "digest").alias("words")).where("words is not null").dropDuplicates(["digest"]))
     together = met.join(words, "digest").groupBy("met").agg(F.collect_list(F.struct("digest", "words")).alias("members"))
     linked = components(together.select(F.explode(_link_column("members")).alias("link")).select("link.a", "link.b"))
     grouped = distinct.join(linked, distinct["digest"] == linked["node"], "left").select("digest", F.coalesce("component", "digest").alias("group_key"))
     placed = found.join(grouped, "digest")
     spread = placed.groupBy("group_key").agg(F.min(F.struct("id", "nth")).alias("first"), F.max("id").alias("last")).where("first.id <> last")
-    return placed.join(spread, "group_key").select(
+    similar_ones = placed.join(spread, "group_key").select(
         "id", F.col("nth").alias("paragraph"), "start", "end", "n_words", F.col("first.id").alias("group_id"), "group_key", (F.struct("id", "nth") == F.col("first")).alias("kept")
     )
+    similar_ones = saved(similar_ones)
+    return similar_ones.unionByName(_stretches(_shared_runs(named, "text"), similar_ones))
+
+
+def without_spans(text: str, spans: list[tuple[int, int]]) -> str:
+    """``text`` without the spans; lines that lose all they have go entirely."""
+    merged: list[list[int]] = []
+    for start, end in sorted(spans):
+        if merged and start <= merged[-1][1]:
+            merged[-1][1] = max(merged[-1][1], end)
+        else:
+            merged.append([start, end])
+    rest, at = [], 0
+    for start, end in merged:
+        rest.append(text[at:start])
+        whole_line = (start == 0 or text[start - 1] == "\n") and text[end : end + 1] == "\n"
+        at = end + whole_line
+    rest.append(text[at:])
+    left = "".join(rest)
+    return left.removesuffix("\n") if at >= len(text) else left
+
+
+def _cut_column(text: str, spans: str) -> Column:
+    @F.arrow_udf("string")
+    def cut(texts: pa.Array, gone: pa.Array) -> pa.Array:
+        pairs = ((t.as_py(), g.as_py()) for t, g in zip(texts, gone))
+        return pa.array([t if t is None or not g else without_spans(t, [(s["start"], s["end"]) for s in g]) for t, g in pairs], pa.string())
+
+    return cut(text, spans)
 
 
 def without_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` whose texts lack all but the first occurrence of each shared passage."""
     key, gone = free_name("passage_key", docs), free_name("gone", docs)
-    repeats = shared_passages(docs, doc_id, text).where("not kept").groupBy("id").agg(F.collect_set("paragraph").alias(gone))
-    repeats = repeats.withColumnRenamed("id", key)
-    rest = F.array_join(F.filter(F.split(text, "\n"), lambda line, nth: ~F.array_contains(gone, nth)), "\n")
+    repeats = shared_passages(docs, doc_id, text).where("not kept").groupBy(F.col("id").alias(key)).agg(F.collect_set(F.struct("start", "end")).alias(gone))
     shortened = docs.join(repeats, docs[doc_id] == repeats[key], "left")
-    return shortened.withColumn(text, F.when(F.col(gone).isNull(), F.col(text)).otherwise(rest)).select(*docs.columns)
+    return shortened.withColumn(text, _cut_column(text, gone)).select(*docs.columns)
