@@ -21,7 +21,7 @@ from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from tidemark.llm.components import components, groups
 from tidemark.llm.frames import free_name, saved
-from tidemark.llm.words import shingle_hashes, spaced_words
+from tidemark.llm.words import LOWER_CASE, shingle_hashes, spaced_words
 
 SHINGLE = 5
 SIMILARITY = 0.8
@@ -36,6 +36,10 @@ BAND_ROWS = 4
 GROUP_ROWS = 512
 
 _VALUES = np.random.default_rng(1).integers(1, 1 << 63, size=(2, BANDS * BAND_ROWS, 1), dtype=np.uint64)
+#: An odd number and its inverse modulo 2^64, and a number for each octet.
+BASE = np.uint64(0x9E3779B97F4A7C15)
+INVERSE = np.uint64(pow(int(BASE), -1, 1 << 64))
+OCTETS = np.random.default_rng(2).integers(1, 1 << 63, size=256, dtype=np.uint64)
 WHITE_SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 RUNS = "array<struct<hash:bigint,word:bigint,start:bigint,end:bigint>>"
 PARAGRAPHS = "array<struct<nth:int,start:int,end:int,n_words:int,digest:binary,bands:array<bigint>>>"
@@ -118,21 +122,32 @@ def _normal_words(line: str, digest: str) -> Column:
     return join(F.col(line).cast("binary"), F.col(digest))
 
 
+def range_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Polynomial hash, modulo 2^64, of each range of ``values``; equal ranges have equal ones."""
+    powers = np.cumprod(np.full(len(values), BASE))
+    sums = np.r_[np.uint64(0), np.cumsum(values * powers)]
+    to_front = np.cumprod(np.full(len(values), INVERSE))
+    mixed = (sums[ends] - sums[starts]) * to_front[starts]
+    return (mixed ^ (mixed >> np.uint64(32))) * BASE
+
+
 def chosen_runs(text: bytes | None) -> np.ndarray:
     """Hash, first word, start and end of some runs of ``MIN_WORDS`` words.
 
     Each ``PASSAGE_WORDS`` consecutive words hold the run with the lowest hash
     among theirs, whatever stands around them.
     """
-    hashes = shingle_hashes(spaced_words(text), MIN_WORDS).view(np.int64)
-    reach = PASSAGE_WORDS - MIN_WORDS + 1
-    if len(hashes) < reach:
+    octets = np.frombuffer((text or b"").translate(LOWER_CASE), np.uint8)
+    edges = np.flatnonzero(np.diff(np.r_[True, WHITE_SPACE[octets], True]))
+    starts, ends = edges[::2], edges[1::2]
+    if len(starts) < PASSAGE_WORDS:
         return np.empty((0, 4), np.int64)
+    first = np.arange(len(starts) - MIN_WORDS + 1)
+    hashes = range_hashes(range_hashes(OCTETS[octets], starts, ends), first, first + MIN_WORDS).view(np.int64)
+    reach = PASSAGE_WORDS - MIN_WORDS + 1
     word = np.unique(sliding_window_view(hashes, reach).argmin(axis=1) + np.arange(len(hashes) - reach + 1))
-    octets = np.frombuffer(text, np.uint8)
-    edges = np.flatnonzero(np.diff(np.r_[True, WHITE_SPACE[octets], True]))
     points = np.r_[0, np.cumsum(octets & 0xC0 != 0x80)]
-    return np.stack([hashes[word], word, points[edges[2 * word]], points[edges[2 * (word + MIN_WORDS) - 1]]], axis=1)
+    return np.stack([hashes[word], word, points[starts[word]], points[ends[word + MIN_WORDS - 1]]], axis=1)
 
 
 def _run_column(text: str) -> Column:
