@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections import defaultdict
 
 import pyarrow.parquet as pq
@@ -9,6 +10,7 @@ import pytest
 
 from tests import bruteforce as bf
 from tests import inputs
+from tests.conftest import data_dir
 from tidemark.plans import jobs
 
 
@@ -32,6 +34,22 @@ def test_amounts_by_currency(spark, small):
     assert {r.currency for r in found} == {"USD"} and {r.side for r in found} == {"buy"}
 
 
+def test_monthly_statements(spark):
+    folder = os.path.join(data_dir(), "sf0.001")
+    months = defaultdict(lambda: [0, 0])
+    for r in jobs.fct_transactions(spark, folder).collect():
+        side = (r.side or "").strip().lower()
+        if None not in (r.user_id, r.amount, r.currency, r.txn_timestamp) and r.deleted_at is None and side in ("buy", "sell"):
+            months[r.user_id, r.currency.strip().upper(), r.txn_timestamp.date().replace(day=1)][side == "sell"] += r.amount
+    want, balance = set(), defaultdict(int)
+    for (user, currency, month), (bought, sold) in sorted(months.items()):
+        opening = balance[user, currency]
+        balance[user, currency] += bought - sold
+        want.add((user, currency, month, opening, bought, sold, balance[user, currency]))
+    found = jobs.monthly_user_statements(spark, folder).collect()
+    assert {tuple(r) for r in found} == want and len(found) == len(want) > 100
+
+
 def test_version_history(spark, small):
     _, reports = bf.simulate(small)
     found = jobs.merge_versions_per_table(spark, small).collect()

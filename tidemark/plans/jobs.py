@@ -163,23 +163,48 @@ def fct_transactions(spark: SparkSession, base: str) -> DataFrame:
     return _marts(spark, base)["fct_transactions"][1]
 
 
+def _trimmed(name: str) -> Column:
+    return F.regexp_replace(name, r"^\s+|\s+$", "")
+
+
 def fct_amount_by_currency(spark: SparkSession, base: str) -> DataFrame:
     """Transactions and their total amount per UTC day, currency and side,
     whatever the case and surrounding white space of the two."""
-
-    def trimmed(name: str) -> Column:
-        return F.regexp_replace(name, r"^\s+|\s+$", "")
-
     groups = [
         F.to_date("txn_timestamp").alias("txn_date"),
-        F.upper(trimmed("currency")).alias("currency"),
-        F.lower(trimmed("side")).alias("side"),
+        F.upper(_trimmed("currency")).alias("currency"),
+        F.lower(_trimmed("side")).alias("side"),
     ]
     return fct_transactions(spark, base).groupBy(*groups).agg(
         F.count(F.lit(1)).alias("n_txns"), F.sum("amount").cast("decimal(38,2)").alias("total_amount")
     )
 
 
+def monthly_user_statements(spark: SparkSession, base: str) -> DataFrame:
+    """Each user's savings statement per currency and UTC month with trades:
+    opening balance, bought, sold and closing balance.
+
+    Soft-deleted transactions do not count, nor do those without owner,
+    amount, currency, time or a known side.  The months of a user are summed
+    before they are put in order, so a very active user is one short window."""
+    facts = fct_transactions(spark, base).withColumn("side", F.lower(_trimmed("side")))
+    counting = facts.where(
+        "user_id is not null and amount is not null and currency is not null and txn_timestamp is not null "
+        "and deleted_at is null and side in ('buy', 'sell')"
+    )
+
+    def total(side: str) -> Column:
+        return F.sum(F.when(F.col("side") == side, F.col("amount")).otherwise(F.lit(0).cast("decimal(18,2)"))).alias(side)
+
+    monthly = counting.groupBy(
+        "user_id", F.upper(_trimmed("currency")).alias("currency"), F.trunc("txn_timestamp", "month").alias("month")
+    ).agg(total("buy"), total("sell"))
+    so_far = Window.partitionBy("user_id", "currency").orderBy("month")
+    balanced = monthly.withColumn("closing", F.sum(F.col("buy") - F.col("sell")).over(so_far))
+    amounts = {"opening_balance": F.col("closing") - F.col("buy") + F.col("sell"), "bought": F.col("buy"), "sold": F.col("sell"), "closing_balance": F.col("closing")}
+    return balanced.select("user_id", "currency", "month", *(a.cast("decimal(38,2)").alias(name) for name, a in amounts.items()))
+
+
 # -- source states ---------------------------------------------------------
 
 
