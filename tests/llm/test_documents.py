@@ -294,6 +294,20 @@ def test_passages_inside_other_paragraphs(spark):
     assert changed == {3, 4}
 
 
+def test_passages_inside_copied_paragraphs(spark):
+    """Two made-up paragraphs share a passage, and each has a copy."""
+    rng = np.random.default_rng(11)
+    passage = prose(rng, 80)
+    first, second = (f"{prose(rng, 200).replace('w', f'{k}a')} {passage} {prose(rng, 200).replace('w', f'{k}b')}" for k in range(2))
+    frame = spark.createDataFrame([(1, first), (2, first), (3, second), (4, second)], "doc_id bigint, text string")
+    inside = [r for r in passages.shared_passages(frame).collect() if r.paragraph is None]
+    assert {(r.id, r.group_id, r.kept) for r in inside} == {(1, 1, True), (2, 1, False), (3, 1, False), (4, 1, False)}
+    rest = dict(passages.without_repeated_passages(frame).collect())
+    middle = " ".join(passage.split()[30:50])
+    assert rest[1] == first and rest[2] == rest[4] == ""
+    assert middle not in rest[3] and rest[3].startswith(second[:500])
+
+
 @pytest.mark.parametrize(
     ("spans", "want"),
     [([(0, 2)], "cd ef\ngh"), ([(3, 5)], "ab\n ef\ngh"), ([(3, 8)], "ab\ngh"), ([(9, 11)], "ab\ncd ef"), ([(3, 8), (9, 11)], "ab"), ([(0, 11), (3, 5)], "")],

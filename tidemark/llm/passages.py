@@ -162,26 +162,49 @@ def _run_column(text: str) -> Column:
 
 
 def _shared_runs(named: DataFrame, text: str) -> DataFrame:
-    """Chosen runs that at least two documents have, with the first of those in ``first``.
+    """Chosen runs that at least two documents have."""
+    runs = saved(named.select("id", F.explode(_run_column(text)).alias("run")).select("id", "run.*"))
+    several = runs.groupBy("hash").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low <> high").select("hash")
+    return runs.join(several, "hash")
+
+
+def _anchors(runs: DataFrame, paragraphs: DataFrame) -> DataFrame:
+    """The runs that shared paragraphs do not account for, each with its ``first`` place.
 
-    ``company`` stands for the documents that share a run.
+    Paragraphs account for a run if all its occurrences lie in those of the same
+    groups. The first place is, if possible, one that no repeated paragraph has, so
+    that the run outlives the removal of repeats. ``company`` stands for the
+    documents that share a run, and for the one that keeps it.
     """
-    runs = saved(named.select("id", F.explode(_run_column(text)).alias("run")).select("id", "run.*"))
-    holders = runs.groupBy("hash").agg(F.min("id").alias("first"), F.max("id").alias("last"), F.bit_xor(F.xxhash64("id")).alias("all")).where("first <> last")
-    company = F.unhex(F.md5(F.concat_ws(" ", "first", "last", "all").cast("binary")))
-    return runs.join(saved(holders.select("hash", "first", company.alias("company"))), "hash")
+    both = runs.withColumn("last", F.col("end") - 1).unionByName(
+        paragraphs.select("id", "start", F.col("start").alias("last"), F.struct("end", "group_key", "kept").alias("paragraph")), allowMissingColumns=True
+    )
+    for place in ("start", "last"):
+        before = F.last("paragraph", ignorenulls=True).over(Window.partitionBy("id").orderBy(place))
+        both = both.withColumn(f"at_{place}", F.when(before["end"] > F.col(place), before))
+    groups_of = F.when(F.col("at_start").isNotNull() & F.col("at_last").isNotNull(), F.concat("at_start.group_key", "at_last.group_key"))
+    repeated = F.coalesce(~F.col("at_start.kept") & ~F.col("at_last.kept"), F.lit(False))
+    placed = saved(both.where("hash is not null").select("id", "hash", "word", "start", "end", groups_of.alias("groups"), repeated.alias("repeated")))
+    holders = placed.groupBy("hash").agg(
+        F.min(F.struct("repeated", "id", "word")).alias("first"),
+        F.min("id").alias("low"),
+        F.max("id").alias("high"),
+        F.bit_xor(F.xxhash64("id")).alias("all"),
+        (F.count("groups") == F.count("*")).alias("inside"),
+        (F.min("groups") == F.max("groups")).alias("alike"),
+    )
+    company = F.unhex(F.md5(F.concat_ws(" ", "first.id", "low", "high", "all").cast("binary")))
+    rest = holders.where("not (inside and alike)").select("hash", F.struct("first.id", "first.word").alias("first"), company.alias("company"))
+    return placed.select("id", "hash", "word", "start", "end").join(rest, "hash")
 
 
-def _stretches(runs: DataFrame, paragraphs: DataFrame) -> DataFrame:
-    """Overlapping runs of the same company, joined, where no shared paragraph has them."""
-    covered = F.max("covered").over(Window.partitionBy("id").orderBy("start"))
-    both = runs.unionByName(paragraphs.select("id", "start", F.col("end").alias("covered")), allowMissingColumns=True)
-    rest = both.withColumn("covered", covered).where("company is not null and (covered is null or covered <= start)")
+def _stretches(anchors: DataFrame) -> DataFrame:
+    """Overlapping runs of the same company, joined."""
     in_order = Window.partitionBy("id", "company").orderBy("word")
     apart = F.col("word") - F.lag("word").over(in_order) > MIN_WORDS
-    numbered = rest.withColumn("apart", apart.cast("int")).withColumn("stretch", F.coalesce(F.sum("apart").over(in_order), F.lit(0)))
+    numbered = anchors.withColumn("apart", apart.cast("int")).withColumn("stretch", F.coalesce(F.sum("apart").over(in_order), F.lit(0)))
     whole = numbered.groupBy("id", "company", "stretch").agg(
-        F.min("start").cast("int").alias("start"), F.max("end").cast("int").alias("end"), (F.max("word") - F.min("word") + MIN_WORDS).cast("int").alias("n_words"), F.min("first").alias("group_id")
+        F.min("start").cast("int").alias("start"), F.max("end").cast("int").alias("end"), (F.max("word") - F.min("word") + MIN_WORDS).cast("int").alias("n_words"), F.min("first.id").alias("group_id")
     )
     return whole.select("id", F.lit(None).cast("int").alias("paragraph"), "start", "end", "n_words", "group_id", F.col("company").alias("group_key"), (F.col("id") == F.col("group_id")).alias("kept"))
 
@@ -199,7 +222,9 @@ def shared_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     ``paragraph`` is null. Such passages of ``PASSAGE_WORDS`` words are always
     found, shorter ones by chance; up to ``PASSAGE_WORDS - MIN_WORDS`` words at their ends may
     be left out. Those that the same documents share form a group, and they are
-    kept in the first of them.
+    kept in ``group_id``, the first document that has them outside repeated
+    paragraphs. Passages are not listed apart where paragraphs of one group hold
+    all their occurrences.
     """
     named = docs.where(F.col(doc_id).isNotNull()).select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
     cut = named.select("id", F.explode(_paragraph_column("text")).alias("p"))
@@ -223,7 +248,7 @@ def shared_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
         "id", F.col("nth").alias("paragraph"), "start", "end", "n_words", F.col("first.id").alias("group_id"), "group_key", (F.struct("id", "nth") == F.col("first")).alias("kept")
     )
     similar_ones = saved(similar_ones)
-    return similar_ones.unionByName(_stretches(_shared_runs(named, "text"), similar_ones))
+    return similar_ones.unionByName(_stretches(_anchors(_shared_runs(named, "text"), similar_ones)))
 
 
 def without_spans(text: str, spans: list[tuple[int, int]]) -> str:
