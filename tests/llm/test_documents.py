@@ -287,7 +287,7 @@ def test_passages_inside_other_paragraphs(spark):
     texts = dict(rows)
     for r in found:
         assert r.paragraph is None and r.n_words >= passages.MIN_WORDS
-        assert texts[r.id][r.start : r.end] in passages_in[r.id % 3]
+        assert texts[r.id][r.start : r.end] == passages_in[r.id % 3]
         assert len(texts[r.id][r.start : r.end].split()) == r.n_words
     rest = dict(passages.without_repeated_passages(frame).collect())
     changed = {k for k, text in rows if rest[k] != text}
@@ -303,9 +303,8 @@ def test_passages_inside_copied_paragraphs(spark):
     inside = [r for r in passages.shared_passages(frame).collect() if r.paragraph is None]
     assert {(r.id, r.group_id, r.kept) for r in inside} == {(1, 1, True), (2, 1, False), (3, 1, False), (4, 1, False)}
     rest = dict(passages.without_repeated_passages(frame).collect())
-    middle = " ".join(passage.split()[30:50])
     assert rest[1] == first and rest[2] == rest[4] == ""
-    assert middle not in rest[3] and rest[3].startswith(second[:500])
+    assert rest[3] == second.replace(passage, "")
 
 
 @pytest.mark.parametrize(

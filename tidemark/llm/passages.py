@@ -7,11 +7,16 @@ paragraphs form a group of which one occurrence is kept.
 
 A passage can also stand in the middle of paragraphs that differ otherwise. Texts
 therefore choose runs of words by their hashes alone, so that equal passages
-choose equal runs, and runs that several documents chose are reported as well.
+choose equal runs. Around runs that several documents chose, the texts are compared
+word by word, and what they have in common is reported as well.
 """
 
 from __future__ import annotations
 
+import re
+import string
+from itertools import takewhile
+
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
@@ -29,6 +34,8 @@ SIMILARITY = 0.8
 MIN_WORDS = 20
 #: A passage of this many words is found wherever it stands.
 PASSAGE_WORDS = 50
+#: Words next to a run that may hold no other chosen run of the same passage.
+REACH = PASSAGE_WORDS - MIN_WORDS
 #: With 10 bands of 4 values, paragraphs at the similarity limit meet with a chance of 99.4 %.
 BANDS = 10
 BAND_ROWS = 4
@@ -41,6 +48,9 @@ BASE = np.uint64(0x9E3779B97F4A7C15)
 INVERSE = np.uint64(pow(int(BASE), -1, 1 << 64))
 OCTETS = np.random.default_rng(2).integers(1, 1 << 63, size=256, dtype=np.uint64)
 WHITE_SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
+#: The same white space and lower case for text that is not encoded.
+WORDS = re.compile(r"[^ \t\n\v\f\r]+")
+LOWER_CASE_TEXT = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 RUNS = "array<struct<hash:bigint,word:bigint,start:bigint,end:bigint>>"
 PARAGRAPHS = "array<struct<nth:int,start:int,end:int,n_words:int,digest:binary,bands:array<bigint>>>"
 
@@ -144,7 +154,7 @@ def chosen_runs(text: bytes | None) -> np.ndarray:
         return np.empty((0, 4), np.int64)
     first = np.arange(len(starts) - MIN_WORDS + 1)
     hashes = range_hashes(range_hashes(OCTETS[octets], starts, ends), first, first + MIN_WORDS).view(np.int64)
-    reach = PASSAGE_WORDS - MIN_WORDS + 1
+    reach = REACH + 1
     word = np.unique(sliding_window_view(hashes, reach).argmin(axis=1) + np.arange(len(hashes) - reach + 1))
     points = np.r_[0, np.cumsum(octets & 0xC0 != 0x80)]
     return np.stack([hashes[word], word, points[starts[word]], points[ends[word + MIN_WORDS - 1]]], axis=1)
@@ -198,13 +208,101 @@ def _anchors(runs: DataFrame, paragraphs: DataFrame) -> DataFrame:
     return placed.select("id", "hash", "word", "start", "end").join(rest, "hash")
 
 
-def _stretches(anchors: DataFrame) -> DataFrame:
-    """Overlapping runs of the same company, joined."""
-    in_order = Window.partitionBy("id", "company").orderBy("word")
-    apart = F.col("word") - F.lag("word").over(in_order) > MIN_WORDS
-    numbered = anchors.withColumn("apart", apart.cast("int")).withColumn("stretch", F.coalesce(F.sum("apart").over(in_order), F.lit(0)))
-    whole = numbered.groupBy("id", "company", "stretch").agg(
-        F.min("start").cast("int").alias("start"), F.max("end").cast("int").alias("end"), (F.max("word") - F.min("word") + MIN_WORDS).cast("int").alias("n_words"), F.min("first.id").alias("group_id")
+def surroundings(text: str, runs: list[dict]) -> list[dict]:
+    """The runs, each with up to ``REACH`` words ``before`` and ``after`` it, in lower case.
+
+    Runs that do not stand in this text are left out.
+    """
+    text = text.translate(LOWER_CASE_TEXT)
+    words = [match.span() for match in WORDS.finditer(text)]
+    found = []
+    for run in runs:
+        word, start, end = run["word"], run["start"], run["end"]
+        final = word + MIN_WORDS - 1
+        if final < len(words) and words[word][0] == start and words[final][1] == end:
+            before = text[words[max(0, word - REACH)][0] : start]
+            found.append(run | {"before": before, "after": text[end : words[min(len(words) - 1, final + REACH)][1]]})
+    return found
+
+
+def common_words(a: str, b: str, backwards: bool = False) -> tuple[int, int, int]:
+    """How many words ``a`` and ``b`` begin with alike, and the characters they take in each.
+
+    Counted from the end if ``backwards``.
+    """
+    in_a, in_b = list(WORDS.finditer(a)), list(WORDS.finditer(b))
+    if backwards:
+        in_a.reverse()
+        in_b.reverse()
+    n = sum(1 for _ in takewhile(lambda pair: pair[0][0] == pair[1][0], zip(in_a, in_b)))
+    if not n:
+        return 0, 0, 0
+    if backwards:
+        return n, len(a) - in_a[n - 1].start(), len(b) - in_b[n - 1].start()
+    return n, in_a[n - 1].end(), in_b[n - 1].end()
+
+
+def _with_surroundings(anchors: DataFrame, named: DataFrame) -> DataFrame:
+    fields = [("hash", pa.int64()), ("word", pa.int64()), ("start", pa.int64()), ("end", pa.int64()), ("before", pa.string()), ("after", pa.string())]
+
+    @F.arrow_udf("array<struct<hash:bigint,word:bigint,start:bigint,end:bigint,before:string,after:string>>")
+    def look(texts: pa.Array, runs: pa.Array) -> pa.Array:
+        return pa.array([surroundings(t.as_py() or "", r.as_py()) for t, r in zip(texts, runs)], pa.list_(pa.struct(fields)))
+
+    by_document = anchors.groupBy("id").agg(F.collect_list(F.struct("hash", "word", "start", "end")).alias("runs"))
+    return named.join(by_document, "id").select("id", F.explode(look("text", "runs")).alias("run")).select("id", "run.*")
+
+
+def _common_column(mine: tuple[str, str], theirs: tuple[str, str]) -> Column:
+    """Common words and characters on both sides of a run, for two of its places."""
+    names = ("words_before", "my_before", "their_before", "words_after", "my_after", "their_after")
+
+    @F.arrow_udf(f"struct<{','.join(f'{name}:bigint' for name in names)}>")
+    def compare(a: pa.Array, b: pa.Array, c: pa.Array, d: pa.Array) -> pa.Array:
+        rows = zip(a.to_pylist(), b.to_pylist(), c.to_pylist(), d.to_pylist())
+        found = [dict(zip(names, common_words(a, c, backwards=True) + common_words(b, d))) for a, b, c, d in rows]
+        return pa.array(found, pa.struct([(name, pa.int64()) for name in names]))
+
+    return compare(*mine, *theirs)
+
+
+def _extended(anchors: DataFrame, named: DataFrame) -> DataFrame:
+    """Each run with the words around it that it shares with its first place.
+
+    The first place itself reaches as far as any other does. ``word`` and ``stop``
+    number the first word and the one after the last.
+    """
+    anchors = saved(anchors)
+    placed = saved(_with_surroundings(anchors, named))
+    owners = anchors.select("hash", "first", "company").dropDuplicates(["hash"])
+    known = placed.join(owners, "hash")
+    firsts = known.where((F.col("id") == F.col("first.id")) & (F.col("word") == F.col("first.word"))).dropDuplicates(["hash"])
+    firsts = firsts.select("hash", "company", *(F.col(name).alias(f"first_{name}") for name in ("id", "word", "start", "end", "before", "after")))
+    met = placed.join(firsts, "hash").where("id <> first_id or word <> first_word")
+    met = met.withColumn("common", _common_column(("before", "after"), ("first_before", "first_after")))
+
+    def reach(prefix: str, whose: str) -> Column:
+        own = {name: F.col(prefix + name) for name in ("id", "word", "start", "end")}
+        return F.struct(
+            own["id"].alias("id"),
+            own["word"].alias("anchor"),
+            (own["word"] - F.col("common.words_before")).alias("word"),
+            (own["word"] + MIN_WORDS + F.col("common.words_after")).alias("stop"),
+            (own["start"] - F.col(f"common.{whose}_before")).alias("start"),
+            (own["end"] + F.col(f"common.{whose}_after")).alias("end"),
+        )
+
+    both = met.select("company", F.col("first_id").alias("group_id"), F.explode(F.array(reach("", "my"), reach("first_", "their"))).alias("place")).select("company", "group_id", "place.*")
+    return both.groupBy("id", "company", "group_id", "anchor").agg(*(least(name).alias(name) for name, least in (("word", F.min), ("start", F.min), ("stop", F.max), ("end", F.max))))
+
+
+def _stretches(runs: DataFrame) -> DataFrame:
+    """Runs of the same company that overlap or touch, joined."""
+    in_order = Window.partitionBy("id", "company").orderBy("word", "anchor")
+    apart = F.col("word") > F.max("stop").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    numbered = runs.withColumn("apart", apart.cast("int")).withColumn("stretch", F.coalesce(F.sum("apart").over(in_order), F.lit(0)))
+    whole = numbered.groupBy("id", "company", "group_id", "stretch").agg(
+        F.min("start").cast("int").alias("start"), F.max("end").cast("int").alias("end"), (F.max("stop") - F.min("word")).cast("int").alias("n_words")
     )
     return whole.select("id", F.lit(None).cast("int").alias("paragraph"), "start", "end", "n_words", "group_id", F.col("company").alias("group_key"), (F.col("id") == F.col("group_id")).alias("kept"))
 
@@ -220,8 +318,8 @@ def shared_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
 
     Where documents share a passage inside paragraphs that are not similar,
     ``paragraph`` is null. Such passages of ``PASSAGE_WORDS`` words are always
-    found, shorter ones by chance; up to ``PASSAGE_WORDS - MIN_WORDS`` words at their ends may
-    be left out. Those that the same documents share form a group, and they are
+    found, shorter ones by chance, and reach as far as the text agrees with that of
+    ``group_id``. Those that the same documents share form a group, and they are
     kept in ``group_id``, the first document that has them outside repeated
     paragraphs. Passages are not listed apart where paragraphs of one group hold
     all their occurrences.
@@ -248,7 +346,7 @@ def shared_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
         "id", F.col("nth").alias("paragraph"), "start", "end", "n_words", F.col("first.id").alias("group_id"), "group_key", (F.struct("id", "nth") == F.col("first")).alias("kept")
     )
     similar_ones = saved(similar_ones)
-    return similar_ones.unionByName(_stretches(_anchors(_shared_runs(named, "text"), similar_ones)))
+    return similar_ones.unionByName(_stretches(_extended(_anchors(_shared_runs(named, "text"), similar_ones), named)))
 
 
 def without_spans(text: str, spans: list[tuple[int, int]]) -> str:
