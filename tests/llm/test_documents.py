@@ -294,6 +294,32 @@ def test_passages_inside_other_paragraphs(spark):
     assert changed == {3, 4}
 
 
+def test_passages_in_short_lines(spark):
+    """Made-up verse of ten words a line; one word in 45 of the copy is changed."""
+    rng = np.random.default_rng(12)
+    words = [f"v{k}" for k in rng.integers(0, 5000, 450)]
+    edited = [f"{word}x" if k % 45 == 22 else word for k, word in enumerate(words)]
+    verse, copy = ("\n".join(" ".join(text[k : k + 10]) for k in range(0, len(text), 10)) for text in (words, edited))
+    short = "\n".join(" ".join(words[k : k + 8]) + " z" for k in range(0, 32, 8))
+    rows = {1: verse, 2: f"{prose(rng, 40)}\n{copy}", 3: short, 4: f"{prose(rng, 30)}\n{short}"}
+    found = passages.shared_passages(spark.createDataFrame(list(rows.items()), "doc_id bigint, text string")).collect()
+    joined = [r for r in found if r.paragraph is not None]
+    assert {(r.id, r.group_id, r.kept) for r in joined} == {(1, 1, True), (2, 1, False), (3, 3, True), (4, 3, False)}
+    assert all(len(rows[r.id][r.start : r.end].split()) == r.n_words for r in found)
+    assert [rows[4][r.start : r.end] for r in joined if r.id == 4] == [short]
+
+
+def test_short_lines_are_joined():
+    lines = [f"a{k} b c d e f" for k in range(60)]
+    text = "\n".join(lines)
+    found = passages.blocks(text)
+    assert [word for block in found for word in block[3]] == text.encode().split()
+    assert all(len(block[3]) >= passages.MIN_WORDS and text[block[1] : block[2]].encode().split() == block[3] for block in found)
+    later = passages.blocks("\n".join(["one more line", *lines]))
+    assert len(found) > 2 and found[-1][3] == later[-1][3]
+    assert [block[0] for block in passages.blocks("x\n\n" + "y " * 30 + "\nz")] == [0, 2, 3]
+
+
 def test_passages_inside_copied_paragraphs(spark):
     """Two made-up paragraphs share a passage, and each has a copy."""
     rng = np.random.default_rng(11)

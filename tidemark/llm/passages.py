@@ -1,6 +1,6 @@
 """Passages that several documents share, exactly or nearly.
 
-Texts are compared paragraph by paragraph. MinHash values of a paragraph's
+Texts are compared paragraph by paragraph: long lines, and short ones joined. MinHash values of a paragraph's
 word shingles, banded for high recall, bring similar paragraphs together; the
 exact Jaccard similarity of their shingles confirms each link, and connected
 paragraphs form a group of which one occurrence is kept.
@@ -32,6 +32,8 @@ SHINGLE = 5
 SIMILARITY = 0.8
 #: Shorter paragraphs and runs are phrases that many texts may share by right.
 MIN_WORDS = 20
+#: One in so many short lines ends the paragraph to which such lines are joined.
+JOINED_LINES = 8
 #: A passage of this many words is found wherever it stands.
 PASSAGE_WORDS = 50
 #: Words next to a run that may hold no other chosen run of the same passage.
@@ -64,17 +66,54 @@ def bands(hashes: np.ndarray) -> list[int]:
     return [xxh3_64_intdigest(part.tobytes(), k) - (1 << 63) for k, part in enumerate(lowest.reshape(BANDS, BAND_ROWS))]
 
 
+def blocks(text: str) -> list[tuple[int, int, int, list[bytes]]]:
+    """Paragraphs as (number of the first line, start, end, words).
+
+    A line of ``MIN_WORDS`` words is a paragraph. Shorter lines in a row are joined
+    to paragraphs of at least as many words, which end at empty lines and at lines
+    that their own hash picks, so that equal lines are joined alike wherever they
+    stand. What is left at the end of such a row belongs to the paragraph before it.
+    """
+    found: list[tuple[int, int, int, list[bytes]]] = []
+    row: list[tuple[int, int, int, list[bytes]]] = []
+    is_open, start = False, 0
+
+    def close_row() -> None:
+        if len(row) > 1 and len(row[-1][3]) < MIN_WORDS:
+            _, _, end, words = row.pop()
+            nth, first, _, others = row.pop()
+            row.append((nth, first, end, others + words))
+        found.extend(row)
+        row.clear()
+
+    for nth, line in enumerate(text.split("\n")):
+        words, end = spaced_words(line.encode()), start + len(line)
+        if len(words) >= MIN_WORDS:
+            close_row()
+            found.append((nth, start, end, words))
+            is_open = False
+        elif words and is_open:
+            row[-1][3].extend(words)
+            row[-1] = (*row[-1][:2], end, row[-1][3])
+        elif words:
+            row.append((nth, start, end, words))
+            is_open = True
+        if is_open and len(row[-1][3]) >= MIN_WORDS:
+            is_open = bool(words) and xxh3_64_intdigest(b" ".join(words)) % JOINED_LINES != 0
+        start = end + 1
+    close_row()
+    return found
+
+
 def paragraphs(text: str | None, known: dict[bytes, list[int]]) -> list[dict]:
     """The paragraphs of at least ``MIN_WORDS`` words. ``known`` has the bands of those seen before."""
-    found, start = [], 0
-    for nth, line in enumerate((text or "").split("\n")):
-        words = spaced_words(line.encode())
+    found = []
+    for nth, start, end, words in blocks(text or ""):
         if len(words) >= MIN_WORDS:
             digest = xxh3_128_digest(b" ".join(words))
             if digest not in known:
                 known[digest] = bands(shingle_hashes(words, SHINGLE))
-            found.append({"nth": nth, "start": start, "end": start + len(line), "n_words": len(words), "digest": digest, "bands": known[digest]})
-        start += len(line) + 1
+            found.append({"nth": nth, "start": start, "end": end, "n_words": len(words), "digest": digest, "bands": known[digest]})
     return found
 
 
@@ -121,15 +160,18 @@ def _link_column(members: str) -> Column:
     return confirm(members)
 
 
-def _normal_words(line: str, digest: str) -> Column:
-    """The line's words; null if they are not those of the digest."""
+def _wanted_words(text: str, wanted: str) -> Column:
+    """Digest and words of the wanted paragraphs, without those that are not in this text."""
 
-    @F.arrow_udf("binary")
-    def join(lines: pa.Array, digests: pa.Array) -> pa.Array:
-        words = (b" ".join(spaced_words(line.as_py())) for line in lines)
-        return pa.array([w if xxh3_128_digest(w) == d.as_py() else None for w, d in zip(words, digests)], pa.binary())
+    @F.arrow_udf("array<struct<digest:binary,words:binary>>")
+    def cut(texts: pa.Array, places: pa.Array) -> pa.Array:
+        found = []
+        for whole, spans in zip(texts.to_pylist(), places.to_pylist()):
+            rows = ((s["digest"], b" ".join(spaced_words((whole or "")[s["start"] : s["end"]].encode()))) for s in spans)
+            found.append([{"digest": digest, "words": words} for digest, words in rows if xxh3_128_digest(words) == digest])
+        return pa.array(found, pa.list_(pa.struct([("digest", pa.binary()), ("words", pa.binary())])))
 
-    return join(F.col(line).cast("binary"), F.col(digest))
+    return cut(text, wanted)
 
 
 def range_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -310,7 +352,7 @@ def _stretches(runs: DataFrame) -> DataFrame:
 def shared_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Every occurrence of a passage that at least two documents share.
 
-    ``id``, ``paragraph`` (from 0), ``start`` and ``end`` (code points, the end
+    ``id``, ``paragraph`` (its first line, from 0), ``start`` and ``end`` (code points, the end
     excluded), ``n_words``, ``group_id`` (smallest id of a document that has the
     passage), ``group_key`` (its digest) and ``kept``, true for the first
     occurrence by id and paragraph. Documents without text or id have no
@@ -327,16 +369,15 @@ def shared_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     named = docs.where(F.col(doc_id).isNotNull()).select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
     cut = named.select("id", F.explode(_paragraph_column("text")).alias("p"))
     found = saved(cut.select("id", "p.*"))
-    distinct = found.groupBy("digest").agg(F.min(F.struct("id", "nth")).alias("place"), F.first("bands").alias("bands"))
+    distinct = found.groupBy("digest").agg(F.min(F.struct("id", "nth", "start", "end")).alias("place"), F.first("bands").alias("bands"))
     distinct = saved(distinct)
     keyed = distinct.select("digest", F.explode("bands").alias("key"))
     met = groups(keyed, "key", F.col("digest"), GROUP_ROWS).select(F.array_sort("members").alias("members")).distinct()
     met = saved(met.withColumn("met", F.monotonically_increasing_id())).select("met", F.explode("members").alias("digest"))
     wanted = distinct.join(met.select("digest").distinct(), "digest").select("digest", "place.*")
-    by_document = wanted.groupBy("id").agg(F.collect_list(F.struct("nth", "digest")).alias("wanted"))
-    texts = named.select("id", F.split("text", "\n").alias("lines")).join(by_document, "id")
-    lines = texts.select(F.explode("wanted").alias("wanted"), "lines").select("wanted.digest", F.get("lines", F.col("wanted.nth")).alias("line"))
-    words = saved(lines.select("digest", _normal_words("line", "digest").alias("words")).where("words is not null").dropDuplicates(["digest"]))
+    by_document = wanted.groupBy("id").agg(F.collect_list(F.struct("start", "end", "digest")).alias("wanted"))
+    cut_out = named.join(by_document, "id").select(F.explode(_wanted_words("text", "wanted")).alias("found"))
+    words = saved(cut_out.select("found.*").dropDuplicates(["digest"]))
     together = met.join(words, "digest").groupBy("met").agg(F.collect_list(F.struct("digest", "words")).alias("members"))
     linked = components(together.select(F.explode(_link_column("members")).alias("link")).select("link.a", "link.b"))
     grouped = distinct.join(linked, distinct["digest"] == linked["node"], "left").select("digest", F.coalesce("component", "digest").alias("group_key"))
