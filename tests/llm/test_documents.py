@@ -241,6 +241,11 @@ def test_checksums_and_context():
     """The account, the identity number and the text around them are made up."""
     kinds = lambda text: [s[2] for s in personal_data.spans(text)]
     assert kinds("Pay to GB82 WEST 1234 5698 7654 32 today") == ["iban"]
+    # Example numbers from public descriptions of the format, not real accounts.
+    austrian, belgian = "AT61 1904 3002 3457 3201", "BE68 5390 0754 7034"
+    for text in (f"{austrian} BIC X", f"{austrian} {belgian}", f"{belgian} {austrian} 2024", f"AB12 {belgian}"):
+        found = [text[start:end] for start, _, kind, end, _ in personal_data.spans(text) if kind == "iban"]
+        assert found == sorted((a for a in (austrian, belgian) if a in text), key=text.index)
     assert kinds("Pay to GB83 WEST 1234 5698 7654 32 today") == []
     assert kinds("SSN: 078-05-1120") == ["national_id"] and kinds("Part 078-05-1120") == []
     near, far = (personal_data.spans(text)[0][4] for text in ("call +1 555 010 9999", "sum +1 555 010 9999"))

@@ -22,6 +22,19 @@ IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 IBAN = re.compile(r"\b[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?\b")
+IBAN_START = re.compile(r"\b[A-Z]{2}[0-9]{2}(?=\x20?[A-Z0-9])")
+#: Characters of an account number, by country.
+IBAN_LENGTHS = {
+    country: length
+    for length, countries in {
+        15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+        22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST",
+        26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV", 29: "BR EG PS QA UA",
+        30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+    }.items()
+    for country in countries.split()
+}
+IBANS = {n: re.compile(rf"[A-Z0-9]{{4}}(?:\x20?[A-Z0-9]{{4}}){{{n // 4 - 1}}}" + rf"\x20?[A-Z0-9]{{{n % 4}}}" * (n % 4 > 0) + r"\b") for n in set(IBAN_LENGTHS.values())}
 NATIONAL_ID = re.compile(r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])")
 
 #: Score of a span by its pattern and checks, before its context is read.
@@ -57,6 +70,24 @@ def mod_97(account: str) -> bool:
     return 15 <= len(compact) <= 34 and int("".join(str(int(c, 36)) for c in compact[4:] + compact[:4])) % 97 == 1
 
 
+def accounts(text: str) -> Iterator[tuple[int, int]]:
+    """Account numbers of the length that their country prescribes.
+
+    Where none is known, the longest end between words that passes the check counts.
+    """
+    at = 0
+    while start := IBAN_START.search(text, at):
+        at = start.end()
+        length = IBAN_LENGTHS.get(start[0][:2])
+        match = (IBANS[length] if length else IBAN).match(text, start.start())
+        account = match[0] if match else ""
+        while account and not mod_97(account):
+            account = "" if length else account.rpartition(" ")[0]
+        if account:
+            at = start.start() + len(account)
+            yield start.start(), at
+
+
 def emails(text: str) -> Iterator[tuple[int, int]]:
     """Leftmost addresses, found from their ``@`` so that long words stay linear."""
     last = 0
@@ -85,9 +116,8 @@ def proposals(text: str) -> Iterator[tuple[str, int, int]]:
         for m in PHONE.finditer(text):
             if 10 <= len(digits_of(m[0])) <= 15:
                 yield "phone", *m.span()
-    for m in IBAN.finditer(text):
-        if mod_97(m[0]):
-            yield "iban", *m.span()
+    for start, end in accounts(text):
+        yield "iban", start, end
     if text.count("-") > 1:
         for m in NATIONAL_ID.finditer(text):
             yield "national_id", *m.span()
