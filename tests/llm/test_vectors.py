@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidemark.llm.components import components
-from tidemark.llm.neighbours import nearest_neighbours
+from tidemark.llm.neighbours import fit, nearest_neighbours
 
 SCHEMA = "vec_id bigint, embedding array<float>, rank string"
 
@@ -42,6 +42,18 @@ def test_recall(spark):
     assert found[3100] == want[3100] == [7, *range(3000, 3009)]
 
 
+def test_recall_among_copies(spark):
+    """Half of the rows are copies of one vector; the other queries find theirs all the same."""
+    rng = np.random.default_rng(3)
+    rows = {n: rng.normal(size=16).tolist() for n in range(3000)}
+    rows |= {n: rows[7] for n in range(3001, 6000)}
+    distinct = np.array([rows[n] for n in range(0, 3000, 3)])
+    assert fit(np.r_[distinct, np.repeat(distinct[:1], 1000, axis=0)], 10, 3, 8).radius == fit(distinct, 10, 3, 8).radius
+    found = searched(spark.createDataFrame([(n, v, "own") for n, v in rows.items()], SCHEMA))
+    want = exact(rows, list(range(0, 3000, 100)), 10)
+    assert sum(len(set(found[q]) & set(want[q])) for q in want) >= 0.9 * 10 * len(want)
+
+
 def test_few_and_odd_vectors(spark):
     good = {0: [1.0, 2.0], 1: [1.0, 2.5], 2: [-40.0, 2.0], 100: [1.0, 2.5], 5: [9.0, 9.0]}
     odd = [(6, None), (7, [0.0, 0.0]), (8, [1.0, None]), (200, [float("nan"), 1.0]), (300, [1.0, float("inf")]), (9, []), (10, [1.0, 2.0, 3.0]), (None, [1.0, 2.0])]

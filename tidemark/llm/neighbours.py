@@ -25,6 +25,8 @@ PROJECTIONS = 8
 SUCCESS = 0.6
 #: Width of a cell, in typical distances to a neighbour.
 CELL_WIDTH = 3.0
+#: Part of all vectors whose last neighbour is within the typical distance.
+WITHIN = 0.9
 #: Vectors from which that distance is estimated.
 SAMPLE_ROWS = 2000
 #: Vectors and queries that one task compares.
@@ -79,13 +81,17 @@ class Hashing:
 
 
 def fit(sample: np.ndarray, neighbours: int, tables: int, projections: int, seed: int = 0) -> Hashing:
-    """Hashing whose cells suit the mean distance to the last neighbour in a sample."""
+    """Hashing whose cells suit the distance to the last neighbour in a sample.
+
+    Copies count once, since their distance of 0 says nothing about other vectors.
+    """
     rng = np.random.default_rng(seed)
+    sample = np.unique(sample, axis=0)
     norms = (sample**2).sum(axis=1)
     away = np.sqrt(np.maximum(norms[:, None] + norms - 2 * sample @ sample.T, 0))
     rank = min(neighbours, len(sample) - 1)
     last = np.partition(away, rank, axis=1)[:, rank]
-    radius = float(last.mean()) or 1.0
+    radius = float(np.quantile(last, WITHIN)) or 1.0
     width = CELL_WIDTH * radius
     return Hashing(rng.normal(size=(tables, projections, sample.shape[1])), rng.uniform(0, width, (tables, projections)), width, radius)
 
