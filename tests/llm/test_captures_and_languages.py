@@ -95,6 +95,9 @@ def test_held_out_languages(labelled):
 def test_nothing_to_learn(labelled):
     net = language.learn(labelled.limit(0))
     assert language.identify(labelled, net, "guess").where("guess.lang = 'und'").count() == labelled.count()
+    with pytest.raises(ValueError, match="no language"):
+        language.in_known_language(labelled, net)
+    assert language.in_known_language(labelled.limit(0), net).count() == 0
     single = language.learn(labelled.where("lang = 'xx'"))
     assert {r.lang for r in language.identify(labelled, single, "guess").select("guess.lang").collect()} == {"xx", "und"}
 
@@ -125,3 +128,9 @@ def test_pipeline(spark, labelled, tmp_path):
     assert ids and not ids & {1000, 1001, 1002, 1004, 2000} and max(ids) < 5000
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, docs.limit(0), folder).count() == 0
+
+
+def test_samples_of_very_common_languages(spark):
+    keys = spark.range(40_000_000)
+    assert 5 <= keys.where(language.sampled("id", F.lit(5e-7))).count() <= 40
+    assert keys.limit(1000).where(language.sampled("id", F.lit(2.0))).count() == 1000

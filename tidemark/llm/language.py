@@ -13,7 +13,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 from pyspark.broadcast import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.frames import free_name
@@ -158,22 +158,26 @@ def _ready(net: Broadcast) -> tuple[ByteNet, dict[str, np.ndarray]]:
     return net.value, net.value.tables()
 
 
+def sampled(key: str, rate: Column) -> Column:
+    """True for about ``rate``, from 0 to 1, of all keys, however small it is."""
+    return F.xxhash64(key).cast("double") / float(1 << 64) + 0.5 < rate
+
+
 def learn(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", lang: str = "lang", rows: int = TRAINING_ROWS) -> ByteNet:
     """A network trained on one window from each of about ``rows`` labelled documents.
 
     Rows without text, letters or label are not used. Which documents are taken, and
     from where in the text, follows from their ids, so reruns agree.
     """
-    chance = F.pmod(F.xxhash64(doc_id), F.lit(1 << 20))
     usable = docs.where(F.col(lang).isNotNull() & F.col(text).rlike(LETTER) & F.col(doc_id).isNotNull())
     sizes = {row[0]: row[1] for row in usable.groupBy(lang).count().collect()}
     if not sizes:
         return ByteNet([], {})
     share = rows / len(sizes)
-    level = F.create_map(*(F.lit(x) for name, n in sizes.items() for x in (name, int(share / n * (1 << 20)))))
+    rates = F.create_map(*(F.lit(x) for name, n in sizes.items() for x in (name, min(2.0, share / n))))
     start = F.pmod(F.xxhash64(doc_id, F.lit(1)), F.greatest(F.length(text) - WINDOW, F.lit(1))) + 1
     window = F.substring(F.col(text), start.cast("int"), F.lit(WINDOW))
-    sample = usable.where(chance < level[F.col(lang)]).select(F.col(lang), window.cast("binary"), F.col(doc_id)).limit(2 * rows)
+    sample = usable.where(sampled(doc_id, rates[F.col(lang)])).select(F.col(lang), window.cast("binary"), F.col(doc_id)).limit(2 * rows)
     return train([(row[0], bytes(row[1])) for row in sorted(sample.collect(), key=lambda row: row[2])])
 
 
@@ -197,6 +201,12 @@ def identify(docs: DataFrame, net: ByteNet, into: str, text: str = "text") -> Da
 
 
 def in_known_language(docs: DataFrame, net: ByteNet, least: float = 0.3, text: str = "text") -> DataFrame:
-    """The documents whose language is known with at least a score of ``least``."""
+    """The documents whose language is known with at least a score of ``least``.
+
+    A network that knows no language would drop every document, so it is an error
+    unless no document has letters.
+    """
+    if not net.languages and not docs.where(F.col(text).rlike(LETTER)).isEmpty():
+        raise ValueError("The network knows no language; it needs documents with labels to learn from.")
     found = free_name("found", docs)
     return identify(docs, net, found, text).where((F.col(f"{found}.lang") != UNKNOWN) & (F.col(f"{found}.score") >= least)).drop(found)
