@@ -316,9 +316,9 @@ def _extended(anchors: DataFrame, named: DataFrame) -> DataFrame:
     """
     anchors = saved(anchors)
     placed = saved(_with_surroundings(anchors, named))
-    owners = anchors.select("hash", "first", "company").dropDuplicates(["hash"])
-    known = placed.join(owners, "hash")
-    firsts = known.where((F.col("id") == F.col("first.id")) & (F.col("word") == F.col("first.word"))).dropDuplicates(["hash"])
+    owners = anchors.select("hash", "first.id", "first.word", "company").dropDuplicates(["hash"])
+    # Joined by place, not by hash alone, so that a very common run spreads over many tasks.
+    firsts = placed.join(owners, ["hash", "id", "word"]).dropDuplicates(["hash"])
     firsts = firsts.select("hash", "company", *(F.col(name).alias(f"first_{name}") for name in ("id", "word", "start", "end", "before", "after")))
     met = placed.join(firsts, "hash").where("id <> first_id or word <> first_word")
     met = met.withColumn("common", _common_column(("before", "after"), ("first_before", "first_after")))
