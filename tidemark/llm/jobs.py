@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import decontamination, language, mixing, neighbours, passages, personal_data, sharding, simhash, token_counts
+from tidemark.llm import decontamination, language, mixing, neighbours, passages, personal_data, quality, sharding, simhash, token_counts
 from tidemark.llm.frames import table
 from tidemark.session import new_workspace
 
@@ -93,3 +93,19 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Every occurrence of a passage that several documents share."""
     found = passages.shared_passages(table(spark, folder, "documents"))
     return found.withColumn("group_key", F.lower(F.hex("group_key"))).withColumnRenamed("id", "doc_id")
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's measurements, the rules it fails, and whether the standard policy keeps it."""
+    judged = quality.ledger(table(spark, folder, "documents"))
+    return judged.select(
+        F.col("id").alias("doc_id"),
+        "n_words",
+        "word_chars",
+        "n_symbols",
+        "n_dup_lines",
+        "n_repeat_words",
+        (~quality.passes(F.col("failed"), quality.LENIENT)).alias("base_failed"),
+        quality.passes(F.col("failed"), quality.STANDARD).alias("kept"),
+        F.col("failed").alias("failed_rules"),
+    )
