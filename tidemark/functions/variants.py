@@ -39,17 +39,22 @@ def value_kind(value: Column) -> Column:
     return F.schema_of_variant(value)
 
 
-def strict_text(data: Column, name: str) -> Column:
-    """A top-level field as text; NULL when absent or null.  Any value that
-    is not a JSON string raises, as a strict cast does."""
-    v = field(data, name)
+def strict_text(name: str, data: str = "data") -> str:
+    """SQL for a top-level field as text; NULL when absent or null.  Any value
+    that is not a JSON string raises, as a strict cast does."""
+    value = f"variant_get({data}, {sql_path(name)}, 'variant')"
     return (
-        F.when(is_null_value(v), F.lit(None).cast("string"))
-        .when(value_kind(v) == F.lit("STRING"), F.variant_get(v, "$", "string"))
-        .otherwise(F.raise_error(F.concat(F.lit(f"field {name} is not text: "), F.to_json(v))).cast("string"))
+        f"CASE WHEN {value} IS NULL OR is_variant_null({value}) THEN CAST(NULL AS STRING) "
+        f"WHEN schema_of_variant({value}) = 'STRING' THEN variant_get({value}, '$', 'string') "
+        f"ELSE CAST(raise_error(concat('field is not text: ', to_json({value}))) AS STRING) END"
     )
 
 
+def sql_path(name: str) -> str:
+    """The path to a top-level field as an SQL text literal."""
+    return "'" + path(name).replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def top_level_names(data: Column) -> Column:
     """Top-level field names of an object, sorted by code point."""
     return F.array_sort(F.map_keys(data.cast(OBJECT_MAP)))

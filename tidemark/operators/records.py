@@ -136,16 +136,16 @@ def backfill_cursor(
     return has_cursor.unionByName(already).unionByName(stamped)
 
 
-def project_typed(raw: DataFrame, columns: list[tuple[str, str, str]]) -> DataFrame:
-    """Extract, cast and rename top-level fields of raw records.
+def typed_fields(columns: list[tuple[str, str, str]]) -> list[str]:
+    """SQL that extracts, casts and renames top-level fields of raw records.
 
     ``columns`` lists ``(field, type, alias)``.  Casts are strict: a value
     that cannot be cast raises.  ``string`` fields accept JSON strings only.
     Fields not listed are ignored; a missing field gives NULL."""
-    exprs = []
-    for name, dtype, alias in columns:
-        if dtype == "string":
-            exprs.append(V.strict_text(F.col("data"), name).alias(alias))
-        else:
-            exprs.append(F.variant_get(F.col("data"), V.path(name), dtype).alias(alias))
-    return raw.select(*exprs)
+    value = lambda name, dtype: V.strict_text(name) if dtype == "string" else f"variant_get(data, {V.sql_path(name)}, '{dtype}')"
+    return [f"{value(name, dtype)} AS `{alias}`" for name, dtype, alias in columns]
+
+
+def project_typed(raw: DataFrame, columns: list[tuple[str, str, str]]) -> DataFrame:
+    """Raw records as typed rows; see :func:`typed_fields`."""
+    return raw.selectExpr(*typed_fields(columns))

@@ -116,9 +116,7 @@ _MARTS: dict[tuple, dict] = {}
 
 
 def _publish(spark: SparkSession, res: ScheduleResult, prefix: str = "") -> dict[str, tuple[str, DataFrame]]:
-    raw = res.warehouse.raw
-    marts = md.Marts(spark, res.warehouse.root, prefix)
-    return md.build_marts(marts, raw("users"), raw("savings_plan"), raw("savings_transaction"))
+    return md.build_marts(md.Marts(spark, res.warehouse.root, prefix), res.warehouse.raw)
 
 
 def _marts(spark: SparkSession, base: str) -> dict[str, tuple[str, DataFrame]]:
@@ -261,7 +259,7 @@ def sync_users_runs(spark: SparkSession, base: str) -> DataFrame:
     raw = raw_frames(scheduled_warehouse(spark, base))["users"]
     return raw.select(
         F.col("record_key").alias("user_id"),
-        *[V.strict_text(F.col("data"), f).alias(a) for f, _, a in md.USER_COLUMNS[1:6]],
+        *[F.expr(V.strict_text(f)).alias(a) for f, _, a in md.USER_COLUMNS[1:6]],
         F.col("cursor").alias("last_updated_at"),
         "stamped",
         "loaded_run_id",
@@ -463,15 +461,14 @@ def upsert_plans(spark: SparkSession, base: str) -> DataFrame:
     table.create()
     target = rec.rows_to_raw(cl.state_as_of(rows, log.key, _at("2024-01-01T02:00:00Z")), log.key, "updated_at", log.field_names)
     target = inc.changed_since(target, "cursor", epoch())
-    table.commit(target.withColumn("loaded_run_id", F.lit(0).cast("bigint")))
+    table.merge(target.withColumn("loaded_run_id", F.lit(0).cast("bigint")))
     wm = table.stats().watermark_micros
     batch = rec.rows_to_raw(cl.state_as_of(rows, log.key, _at("2024-07-01T02:00:00Z")), log.key, "updated_at", log.field_names)
     batch = inc.changed_since(batch, "cursor", ld.micros_literal(wm))
     staged, n, null_keys, max_per_key = stage(spark, batch, table.path + "_batch")
     inc.assert_unique_keys(staged, null_keys, max_per_key)
     if n:
-        merged = inc.upsert(table.read(), staged.withColumn("loaded_run_id", F.lit(1).cast("bigint")), batch_rows=n)
-        table.commit(merged)
+        table.merge(staged.withColumn("loaded_run_id", F.lit(1).cast("bigint")))
     raw = table.read()
     return raw.select(
         *_raw_fields(raw, cl.PLAN_FIELDS),

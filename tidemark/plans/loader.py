@@ -248,13 +248,11 @@ def sync_source(
     }
     if n == 0:
         return report
-    merged = inc.upsert(
-        table.read(), staged.withColumn("loaded_run_id", F.lit(run_id).cast("bigint")), batch_rows=n
-    )
+    merged = staged.withColumn("loaded_run_id", F.lit(run_id).cast("bigint"))
     if fail_merge:
         merged = _failing(merged)
     try:
-        v = table.commit(merged)
+        v = table.merge(merged)
     except Exception as exc:
         if not fail_merge:
             raise

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators.joins import skew_split_join
-from tidemark.operators.records import project_typed
+from tidemark.operators.records import project_typed, typed_fields
 from tidemark.sources.raw_table import RawTable, VersionedTable
 
 # (raw field, type, model column) for each staging model.
@@ -115,15 +115,14 @@ class Marts:
     def table_path(self, name: str) -> str:
         return f"{self.root}/marts/{name}"
 
-    def publish_view(self, name: str, model: Callable[[DataFrame], DataFrame], raw: RawTable) -> DataFrame:
-        """A view of a raw table that also shows what later merges commit."""
-        view = self.prefix + name
-
-        def publish() -> None:
-            model(raw.read()).createOrReplaceTempView(view)
+    def publish_view(self, name: str, columns: list[tuple[str, str, str]], raw: RawTable) -> DataFrame:
+        """A view of a raw table that always shows its newest version.
 
-        publish()
-        raw.on_commit[view] = publish
+        The view is kept as text and finds the table's files whenever it is
+        read, so it also shows what other sessions merge later."""
+        raw.create()
+        view = self.prefix + name
+        self.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW `{view}` AS SELECT {', '.join(typed_fields(columns))} FROM ({raw.records_sql()})")
         return self.spark.table(view)
 
     def overwrite_table(self, name: str, df: DataFrame) -> DataFrame:
@@ -132,18 +131,24 @@ class Marts:
         return VersionedTable(self.spark, self.table_path(name), name).replace(df)
 
 
-def build_marts(marts: Marts, raw_users: RawTable, raw_plans: RawTable, raw_txns: RawTable) -> dict[str, tuple[str, DataFrame]]:
-    """Publish the three staging views and overwrite the two dimensions and
-    the fact, plans before the fact.  Returns ``name -> (kind, frame)``."""
-    out: dict[str, tuple[str, DataFrame]] = {}
-    v_users = marts.publish_view("stg_users", stg_users, raw_users)
-    v_plans = marts.publish_view("stg_savings_plans", stg_savings_plans, raw_plans)
-    v_txns = marts.publish_view("stg_savings_transactions", stg_savings_transactions, raw_txns)
-    out["stg_users"] = ("view", v_users)
-    out["stg_savings_plans"] = ("view", v_plans)
-    out["stg_savings_transactions"] = ("view", v_txns)
-    out["dim_users"] = ("table", marts.overwrite_table("dim_users", v_users))
-    dim_plans = marts.overwrite_table("dim_savings_plans", v_plans)
-    out["dim_savings_plans"] = ("table", dim_plans)
-    out["fct_transactions"] = ("table", marts.overwrite_table("fct_transactions", fct_transactions(v_txns, dim_plans)))
-    return out
+VIEWS = {"stg_users": ("users", USER_COLUMNS), "stg_savings_plans": ("savings_plan", PLAN_COLUMNS), "stg_savings_transactions": ("savings_transaction", TXN_COLUMNS)}
+
+
+def publish_views(marts: Marts, raw: Callable[[str], RawTable]) -> dict[str, DataFrame]:
+    """The three staging views over the raw tables that ``raw`` gives by source."""
+    return {name: marts.publish_view(name, columns, raw(source)) for name, (source, columns) in VIEWS.items()}
+
+
+def build_tables(marts: Marts, views: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Overwrite the two dimensions and the fact, plans before the fact."""
+    users = marts.overwrite_table("dim_users", views["stg_users"])
+    plans = marts.overwrite_table("dim_savings_plans", views["stg_savings_plans"])
+    fact = marts.overwrite_table("fct_transactions", fct_transactions(views["stg_savings_transactions"], plans))
+    return {"dim_users": users, "dim_savings_plans": plans, "fct_transactions": fact}
+
+
+def build_marts(marts: Marts, raw: Callable[[str], RawTable]) -> dict[str, tuple[str, DataFrame]]:
+    """Publish the views and rebuild the tables; returns ``name -> (kind, frame)``."""
+    views = publish_views(marts, raw)
+    tables = build_tables(marts, views)
+    return {name: ("view", df) for name, df in views.items()} | {name: ("table", df) for name, df in tables.items()}

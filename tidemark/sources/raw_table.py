@@ -1,31 +1,24 @@
-"""Raw tables: schemaless records, one ``variant`` per record, latest
-version of each key.
+"""Tables of schemaless records and of rebuilt models, kept as Parquet folders.
 
 Plain Parquet has no ``MERGE``, and a table cannot be overwritten while it
-is being read, so a raw table is a folder of immutable versions::
-
-    <path>/v00001-5f0c2a9b/part-*.parquet, _SUCCESS
-    <path>/v00002-91d3e07c/...
-
-A merge writes the whole new version into a new folder; the output
-committer writes ``_SUCCESS`` only when every task has committed.  Readers
-take the highest version that has ``_SUCCESS``, so a write that fails half
-way leaves the table, and the watermark derived from it, unchanged, and the
-next attempt, which writes to a folder of its own, needs no repair.  One
-writer per table is assumed.
-
-Beside ``data`` each record carries its load metadata: ``record_key``
+is being read.  So a :class:`VersionedTable`, which is rebuilt whole, is a
+folder of immutable versions, of which readers take the newest with
+``_SUCCESS``, and a :class:`RawTable`, which is merged into, is a base plus
+the batches since.  Either way a write that fails half way changes nothing
+for readers.
+
+A raw table holds one ``variant`` per record and the latest version of each
+key.  Beside ``data`` each record carries its load metadata: ``record_key``
 (text), ``cursor`` (instant), ``stamped``, ``change_id`` and
-``loaded_run_id``.  The watermark is ``max(cursor)``, a scan of one
-column, and merges join on the plain ``record_key`` column instead of
-extracting it from the variant.
+``loaded_run_id``.  The watermark is ``max(cursor)``, a scan of one column,
+and merges compare the plain ``record_key`` column instead of extracting it
+from the variant.
 """
 
 from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -46,6 +39,8 @@ RAW_SCHEMA = T.StructType(
 )
 
 SUCCESS = "_SUCCESS"
+#: Batches after which a raw table gets a new base, however small they are.
+MAX_BATCHES = 30
 
 
 def _hadoop(spark: SparkSession, path: str):
@@ -136,29 +131,81 @@ class VersionedTable:
         return self.spark.read.parquet(self.write_version(df, self._next_version()))
 
 
-class RawTable(VersionedTable):
-    """A versioned raw table under ``path``."""
+class RawTable:
+    """A raw table: a base of records and the batches merged since.
+
+    ::
+
+        <path>/base=4/version=4/part-*.parquet     all records as of version 4
+        <path>/base=4/version=5/part-*.parquet     the batch that made version 5
+
+    A merge writes its batch only.  Readers take the newest base, leave out
+    records whose key a later batch holds, and add each key's latest one
+    (:meth:`records_sql`).  Once the batches have grown as large as the base,
+    the whole table is written as a new base, so that reading stays cheap and
+    a record is rewritten a logarithmic number of times.
+
+    New files are written to a hidden folder and appear by one rename, so a
+    write that fails half way shows nothing, and any session that reads the
+    table sees whole versions.  This needs a file system that renames folders
+    at once, as HDFS does.  One writer per table is assumed."""
 
     def __init__(self, spark: SparkSession, path: str, name: str = ""):
-        super().__init__(spark, path, name)
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.name = name or self.path.rsplit("/", 1)[-1]
         self._stats: dict[int, VersionStats] = {}
-        #: Called after each commit, so that what is built on the table follows it.
-        self.on_commit: dict[str, Callable[[], None]] = {}
+        #: Versions by base; listed from storage once, then kept up to date by this object's own commits.
+        self._bases: dict[int, list[int]] | None = None
+
+    # -- reading -----------------------------------------------------------
+    def bases(self) -> dict[int, list[int]]:
+        """The versions under each base, in order."""
+        if self._bases is None:
+            number = lambda folder: int(folder.rpartition("=")[2])
+            found = [f for f in list_dirs(self.spark, self.path) if f.startswith("base=")]
+            self._bases = {number(f): sorted(map(number, list_dirs(self.spark, f"{self.path}/{f}"))) for f in sorted(found, key=number)}
+        return self._bases
+
+    def current_version(self) -> int | None:
+        """The newest version; None before the first merge."""
+        return max((v for versions in self.bases().values() for v in versions), default=0) or None
+
+    def create(self) -> None:
+        """Write an empty version 0 if the table does not exist, so that views can read it."""
+        if not self.bases():
+            empty = self.spark.createDataFrame([], RAW_SCHEMA)
+            self._publish(empty.coalesce(1), 0, 0)
+            self._stats[0] = VersionStats(0, 0)
+
+    def records_sql(self, version: int | None = None) -> str:
+        """The table's records as a query over its folder.
+
+        Without a version the query finds the newest base and batches each time
+        it runs, whoever wrote them."""
+        files = "parquet.`" + self.path.replace("`", "``") + "`"
+        columns = [f.name for f in RAW_SCHEMA.fields]
+        if version is None:
+            base, upto = f"(SELECT max(base) FROM {files})", ""
+        else:
+            base = str(max(b for b in self.bases() if b <= version))
+            upto = f" AND version <= {version}"
+        whole = f"SELECT {', '.join(columns)} FROM {files} AS held WHERE base = {base} AND version = base"
+        if version is not None and int(base) == version:
+            return whole
+        later = f"FROM {files} AS later WHERE base = {base} AND version > base{upto}"
+        latest = f"SELECT record_key, max_by(struct({', '.join(columns[1:])}), version) AS record {later} GROUP BY record_key"
+        return f"{whole} AND NOT EXISTS (SELECT 1 {later} AND later.record_key = held.record_key) UNION ALL SELECT record_key, record.* FROM ({latest})"
 
     def read(self, version: int | None = None) -> DataFrame:
-        """The records of a version (default: the current one); an empty
-        frame with the raw schema when the table has no version yet."""
-        v = self.current_version() if version is None else version
-        if v is None:
-            return self.spark.createDataFrame([], RAW_SCHEMA)
-        return self.spark.read.schema(RAW_SCHEMA).parquet(self.version_path(v))
+        """The records of a version (default: the one now current)."""
+        self.create()
+        return self.spark.sql(self.records_sql((self.current_version() or 0) if version is None else version))
 
     def stats(self, version: int | None = None) -> VersionStats:
         """Row count and watermark (latest cursor, epoch when none) of a
         version, computed from the data once and remembered."""
-        v = self.current_version() if version is None else version
-        if v is None:
-            return VersionStats(0, 0)
+        v = (self.current_version() or 0) if version is None else version
         if v not in self._stats:
             row = (
                 self.read(v)
@@ -172,27 +219,50 @@ class RawTable(VersionedTable):
         return self._stats[v]
 
     # -- writing -----------------------------------------------------------
-    def commit(self, records: DataFrame) -> int:
-        """Write ``records`` as the next version and return its number.
-
-        Row count and watermark are observed during the write itself, so a
-        merge costs one job.  If the write fails, no ``_SUCCESS`` appears and
-        the previous version stays current."""
-        v = self._next_version()
-        obs = Observation(f"commit_{uuid.uuid4().hex}")
-        observed = records.select(*[f.name for f in RAW_SCHEMA.fields]).observe(
-            obs,
-            F.count(F.lit(1)).alias("rows"),
-            F.unix_micros(F.coalesce(F.max("cursor"), epoch())).alias("wm"),
-        )
-        path = self._new_folder(v)
-        observed.write.mode("errorifexists").parquet(path)
-        self._committed(v, path)
-        got = obs.get
-        self._stats[v] = VersionStats(int(got["rows"]), int(got["wm"]))
-        for follow in self.on_commit.values():
-            follow()
-        return v
+    def _publish(self, records: DataFrame, base: int, version: int) -> None:
+        """Write records where no reader looks, then move them to their place."""
+        hidden = f"{self.path}/_incoming-{uuid.uuid4().hex[:12]}"
+        records.select(*[f.name for f in RAW_SCHEMA.fields]).write.parquet(f"{hidden}/version={version}")
+        new_base = base not in self.bases()
+        source, target = (hidden, f"{self.path}/base={base}") if new_base else (f"{hidden}/version={version}", f"{self.path}/base={base}/version={version}")
+        fs, src, jvm = _hadoop(self.spark, source)
+        dst = jvm.org.apache.hadoop.fs.Path(target)
+        if fs.exists(dst) or not fs.rename(src, dst):
+            raise RuntimeError(f"{target} was written by someone else")
+        if not new_base:
+            remove_own_folder(self.spark, hidden)
+        self.bases().setdefault(base, []).append(version)
+
+    def merge(self, batch: DataFrame) -> int:
+        """Merge records with unique keys as the next version and return its number.
+
+        Matched keys take the batch record whole, new keys are inserted, all
+        others stay.  Only the batch is written; the table's keys are read to
+        count the matches."""
+        self.create()
+        before = self.stats()
+        version, base = (self.current_version() or 0) + 1, max(self.bases())
+        obs = Observation(f"merge_{uuid.uuid4().hex}")
+        latest = F.unix_micros(F.coalesce(F.max("cursor"), epoch()))
+        held = self.read().select("record_key") if before.rows else None
+        self._publish(batch.observe(obs, F.count(F.lit(1)).alias("rows"), latest.alias("wm")), base, version)
+        merged, watermark = int(obs.get["rows"]), int(obs.get["wm"])
+        matched = held.join(self._batch(base, version).select("record_key"), "record_key", "left_semi").count() if before.rows else 0
+        # A batch that ends before the watermark may have replaced the record that set it.
+        if watermark >= before.watermark_micros or not matched:
+            self._stats[version] = VersionStats(before.rows + merged - matched, max(watermark, before.watermark_micros))
+        self._compact_if_due(base, version)
+        return version
+
+    def _batch(self, base: int, version: int) -> DataFrame:
+        return self.spark.read.schema(RAW_SCHEMA).parquet(f"{self.path}/base={base}/version={version}")
+
+    def _compact_if_due(self, base: int, version: int) -> None:
+        """Write a new base when the batches hold as many rows as the old one."""
+        batches = self.bases()[base][1:]
+        rows = self.spark.read.schema(RAW_SCHEMA).parquet(*(f"{self.path}/base={base}/version={v}" for v in batches)).count()
+        if rows >= self.stats(base).rows or len(batches) >= MAX_BATCHES:
+            self._publish(self.read(version), version, version)
 
 
 def stage(spark: SparkSession, batch: DataFrame, path: str) -> tuple[DataFrame, int, int, int]:

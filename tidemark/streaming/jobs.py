@@ -77,7 +77,7 @@ def users_view(t: DataFrame) -> DataFrame:
     data = F.col("data")
     return t.select(
         F.coalesce(V.oid_text(V.field(data, "_id")), F.col("record_key")).alias("user_id"),
-        *[V.strict_text(data, f).alias(a) for f, _, a in md.USER_COLUMNS[1:6]],
+        *[F.expr(V.strict_text(f)).alias(a) for f, _, a in md.USER_COLUMNS[1:6]],
         C.document_cursor_instant(V.field(data, "last_updated_at")).alias("last_updated_at"),
     )
 
