@@ -21,7 +21,6 @@ DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-IBAN = re.compile(r"\b[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?\b")
 IBAN_START = re.compile(r"\b[A-Z]{2}[0-9]{2}(?=\x20?[A-Z0-9])")
 #: Characters of an account number, by country.
 IBAN_LENGTHS = {
@@ -73,19 +72,16 @@ def mod_97(account: str) -> bool:
 def accounts(text: str) -> Iterator[tuple[int, int]]:
     """Account numbers of the length that their country prescribes.
 
-    Where none is known, the longest end between words that passes the check counts.
+    Other letters and digits may look like the start of one; the search goes on right after those.
     """
     at = 0
     while start := IBAN_START.search(text, at):
         at = start.end()
         length = IBAN_LENGTHS.get(start[0][:2])
-        match = (IBANS[length] if length else IBAN).match(text, start.start())
-        account = match[0] if match else ""
-        while account and not mod_97(account):
-            account = "" if length else account.rpartition(" ")[0]
-        if account:
-            at = start.start() + len(account)
-            yield start.start(), at
+        match = IBANS[length].match(text, start.start()) if length else None
+        if match and mod_97(match[0]):
+            at = match.end()
+            yield match.span()
 
 
 def emails(text: str) -> Iterator[tuple[int, int]]:
