@@ -10,6 +10,7 @@ itself is the ``sync_all_runs`` job.
 
 from __future__ import annotations
 
+import functools
 import os
 import threading
 from dataclasses import dataclass
@@ -22,12 +23,13 @@ from tidemark.functions.cursor import epoch
 from tidemark.operators import incremental as inc
 from tidemark.operators import records as rec
 from tidemark.sources import documents as docs_src
+from tidemark.plans import history as hist
 from tidemark.plans import loader as ld
 from tidemark.plans import models as md
 from tidemark.session import new_workspace, use_utc
 from tidemark.sources import changelog as cl
 from tidemark.sources import live
-from tidemark.sources.raw_table import RawTable, stage
+from tidemark.sources.raw_table import RawTable, exists, stage
 
 SOURCE_ORDER = ("users", "savings_transaction", "savings_plan")
 DAY_MICROS = 86_400_000_000
@@ -106,7 +108,7 @@ def sync_all_runs(spark: SparkSession, base: str) -> DataFrame:
     """Every key the three raw tables hold after the scheduled loads, with
     its stored cursor and the last run that wrote it."""
     res = scheduled_warehouse(spark, base)
-    return sync_all_frame(res)
+    return sync_all_frame(res.warehouse)
 
 
 # -- models --------------------------------------------------------------
@@ -137,6 +139,86 @@ def build_marts(spark: SparkSession, base: str) -> DataFrame:
     return spark.createDataFrame(rows, "model string, kind string, n_rows bigint")
 
 
+def refresh_marts_per_run(spark: SparkSession, base: str) -> DataFrame:
+    """What every model shows after each scheduled run: rows and latest change.
+
+    Each run starts anew and knows only the tables that earlier ones left.  The
+    staging views are published once, before the first run; the tables are
+    rebuilt after each run that loads all sources."""
+    use_utc(spark)
+    root = new_workspace(spark, "runs")
+    marts = md.Marts(spark, root, "per_run_")
+    md.publish_views(marts, ld.Warehouse(spark, root).raw)
+    shown = []
+    for run in schedule(spark, base):
+        ld.run_schedule(ld.Warehouse(spark, root), sources(spark, base), [run], order=SOURCE_ORDER)
+        views = {name: spark.table(marts.prefix + name) for name in md.VIEWS}
+        if run.fails_before is None:
+            md.build_tables(marts, views)
+        models = [(name, "view", df) for name, df in views.items()] + [(name, "table", marts.table(name)) for name in md.TABLES]
+        counts = [_shown(df, run.run_id, name, kind) for name, kind, df in models if df is not None]
+        shown += functools.reduce(DataFrame.unionByName, counts).collect()
+        shown += [(run.run_id, name, kind, 0, None) for name, kind, df in models if df is None]
+    return spark.createDataFrame(shown, "run_id bigint, model string, kind string, n_rows bigint, latest_change timestamp_ntz")
+
+
+def _shown(model: DataFrame, run_id: int, name: str, kind: str) -> DataFrame:
+    changed = "last_updated_at" if "last_updated_at" in model.columns else "updated_at"
+    return model.agg(F.count("*").alias("n_rows"), F.max(changed).alias("latest_change")).select(
+        F.lit(run_id).alias("run_id"), F.lit(name).alias("model"), F.lit(kind).alias("kind"), "n_rows", "latest_change"
+    )
+
+
+def _plan_history(spark: SparkSession, base: str) -> DataFrame:
+    wh = scheduled_warehouse(spark, base).warehouse
+    history = hist.PlanHistory(spark, f"{wh.root}/marts/plan_history", wh.raw("savings_plan"))
+    with _LOCK:
+        history.extend()
+    return history.read()
+
+
+def snapshot_savings_plans(spark: SparkSession, base: str) -> DataFrame:
+    """Every plan version that the scheduled loads merged, with the period in which it was current."""
+    return _plan_history(spark, base)
+
+
+def txn_owner_at_time(spark: SparkSession, base: str) -> DataFrame:
+    """Every transaction with its plan's owner when it took place, beside the current one."""
+    return hist.owners_at_time(fct_transactions(spark, base), _plan_history(spark, base))
+
+
+def repair_raw_tables(spark: SparkSession, base: str) -> DataFrame:
+    """Bring in what the scheduled loads missed or left stale, and say for every
+    record held afterwards whether the repair inserted, replaced or kept it.
+
+    Works on a copy, since other jobs read the tables as the loads left them."""
+    res = scheduled_warehouse(spark, base)
+    wh = res.warehouse.copied(new_workspace(spark, "repair"), {n: res.warehouse.raw(n).current_version() or 0 for n in SOURCE_ORDER})
+    last = max(res.runs, key=lambda run: run.run_id)
+    parts = []
+    for source in sources(spark, base):
+        written = ld.repair_source(wh, source, last.run_id, last.poll_micros)
+        held = wh.raw(source.name).read().select("record_key", "cursor").join(written, "record_key", "left")
+        parts.append(held.select(F.lit(source.name).alias("source"), "record_key", "cursor", F.coalesce("action", F.lit("kept")).alias("action")))
+    return functools.reduce(DataFrame.unionByName, parts)
+
+
+FIRST_BAD_RUN = 20
+
+
+def undo_bad_loads(spark: SparkSession, base: str, first_bad: int = FIRST_BAD_RUN) -> DataFrame:
+    """Every key held after the loads from ``first_bad`` on are undone and one run catches up.
+
+    The tables are restored from their stored versions, in a warehouse of their
+    own; the catch-up polls at the last scheduled instant."""
+    res = scheduled_warehouse(spark, base)
+    good = {n: max((r["version"] or 0 for r in res.reports if r["source"] == n and r["run_id"] < first_bad), default=0) for n in SOURCE_ORDER}
+    wh = res.warehouse.copied(new_workspace(spark, "undo"), good)
+    last = max(res.runs, key=lambda run: run.run_id)
+    ld.run_schedule(wh, sources(spark, base), [ld.Run(last.run_id + 1, last.poll_micros)], order=SOURCE_ORDER)
+    return sync_all_frame(wh)
+
+
 def stg_users(spark: SparkSession, base: str) -> DataFrame:
     return md.stg_users(raw_frames(scheduled_warehouse(spark, base))["users"])
 
@@ -324,19 +406,19 @@ def merge_actions_per_run(spark: SparkSession, base: str) -> DataFrame:
 
 
 def backfill_cursor(spark: SparkSession, base: str) -> DataFrame:
-    """Documents stamped by the scheduled loads: key, the run that stamped
-    and loaded it, and the stamp.  The source log is only read."""
-    res = scheduled_warehouse(spark, base)
-    b = _merged_batches(res, "users")
-    if b is None:
-        return spark.createDataFrame([], "doc_id string, run_id bigint, stamped_at timestamp")
-    first = F.row_number().over(Window.partitionBy("record_key").orderBy("run_id"))
-    return (
-        b.where(F.col("stamped"))
-        .withColumn("_first", first)
-        .where(F.col("_first") == 1)
-        .select(F.col("record_key").alias("doc_id"), F.col("run_id").cast("bigint").alias("run_id"), F.col("cursor").alias("stamped_at"))
-    )
+    """Every document that the scheduled loads ever stamped, with the run and
+    instant of its last stamp.  The source log is only read.
+
+    A stamp lapses when its run does not load it, since the watermark is
+    ahead of the poll or the merge fails; the next run then stamps anew."""
+    wh = scheduled_warehouse(spark, base).warehouse
+    columns = ["record_key", "cursor", "run_id"]
+    stamps = spark.createDataFrame([], "record_key string, cursor timestamp, run_id bigint")
+    if (staged := wh.batches("users")) is not None:
+        stamps = stamps.unionByName(staged.where("stamped").select(columns))
+    if exists(spark, wh.lapsed_path("users")):
+        stamps = stamps.unionByName(spark.read.schema(stamps.schema).parquet(wh.lapsed_path("users")))
+    return stamps.groupBy(F.col("record_key").alias("doc_id")).agg(F.max("run_id").alias("run_id"), F.max_by("cursor", "run_id").alias("stamped_at"))
 
 
 def high_watermark(spark: SparkSession, base: str) -> DataFrame:
@@ -387,12 +469,12 @@ def initial_load_all(spark: SparkSession, base: str) -> DataFrame:
     first scheduled poll: each loaded key with its stored cursor."""
     first = schedule(spark, base)[0]
     res = run_full_schedule(spark, base, runs=[ld.Run(first.run_id, first.poll_micros, None)], label="initial-load")
-    return sync_all_frame(res).select("source", "record_key", "cursor")
+    return sync_all_frame(res.warehouse).select("source", "record_key", "cursor")
 
 
-def sync_all_frame(res: ScheduleResult) -> DataFrame:
+def sync_all_frame(wh: ld.Warehouse) -> DataFrame:
     parts = [
-        res.warehouse.raw(n).read().select(F.lit(n).alias("source"), "record_key", "cursor", "loaded_run_id")
+        wh.raw(n).read().select(F.lit(n).alias("source"), "record_key", "cursor", "loaded_run_id")
         for n in SOURCE_ORDER
     ]
     out = parts[0]

@@ -180,6 +180,18 @@ class Warehouse:
         """Where one attempt of a run lands its batch of a source."""
         return f"{self.root}/batches/{source}/run_id={run_id}/attempt=a-{uuid.uuid4().hex[:12]}"
 
+    def lapsed_path(self, source: str) -> str:
+        """Where runs note the stamps that their own watermark kept from loading."""
+        return f"{self.root}/lapsed_stamps/{source}"
+
+    def copied(self, root: str, versions: dict[str, int]) -> "Warehouse":
+        """A warehouse under another folder whose tables start as these versions of this one's."""
+        copy = Warehouse(self.spark, root)
+        for source, version in versions.items():
+            if self.raw(source).stats(version).rows:
+                copy.raw(source).merge(self.raw(source).read(version))
+        return copy
+
     def report_path(self) -> str:
         return f"{self.root}/reports/load_report"
 
@@ -222,6 +234,9 @@ def sync_source(
     snapshot = source.snapshot(at) if candidates is None else candidates.select(*RAW_FRAME)
     if source.is_collection:
         snapshot = rec.backfill_cursor(snapshot, table.read().select("record_key"), at, source.cursor_field)
+        if poll_micros <= before.watermark_micros - lookback_micros:
+            lapsed = snapshot.where("stamped").select("record_key", "cursor", F.lit(run_id).cast("bigint").alias("run_id"))
+            lapsed.write.mode("append").parquet(wh.lapsed_path(source.name))
     threshold = micros_literal(before.watermark_micros - lookback_micros)
     batch = inc.changed_since(snapshot, "cursor", threshold)
     staging = wh.staging_path(source.name, run_id)
@@ -479,3 +494,27 @@ def reports_frame(spark: SparkSession, rows: list[dict]) -> DataFrame:
         "target_rows",
         "merged",
     )
+
+
+def repair_source(wh: Warehouse, source: Source, run_id: int, poll_micros: int) -> DataFrame:
+    """Bring in every source record that the raw table lacks or holds from another change.
+
+    The watermark plays no part, so records that arrived late, or whose cursor
+    is null, are found too.  Documents without a cursor field are stamped with
+    the poll instant; records deleted in the source stay.  Records are compared by
+    ``change_id``; a source without change ids only has its missing records inserted.
+    Returns ``record_key`` and ``action`` (``inserted`` or ``replaced``) of each record written;
+    a second repair writes none."""
+    table = wh.raw(source.name)
+    at = micros_literal(poll_micros)
+    held = table.read().select("record_key", F.col("change_id").alias("_held"), F.lit("replaced").alias("action"))
+    state = source.snapshot(at).where(F.col("data").isNotNull()).join(held, "record_key", "left")
+    wrong = state.where(F.col("action").isNull() | ~F.col("change_id").eqNullSafe(F.col("_held"))).fillna("inserted", ["action"])
+    staged, n, null_keys, most = stage(wh.spark, wrong.select(*RAW_FRAME, "action"), wh.staging_path(source.name + "_repairs", run_id))
+    inc.assert_unique_keys(staged, null_keys, most)
+    if n:
+        records = staged.select(*RAW_FRAME)
+        if source.is_collection:
+            records = rec.backfill_cursor(records, staged.select("record_key").limit(0), at, source.cursor_field)
+        table.merge(records.withColumn("loaded_run_id", F.lit(run_id).cast("bigint")))
+    return staged.select("record_key", "action")

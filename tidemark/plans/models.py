@@ -130,9 +130,17 @@ class Marts:
         new rows."""
         return VersionedTable(self.spark, self.table_path(name), name).replace(df)
 
+    def table(self, name: str) -> DataFrame | None:
+        """The table as last written; None before that."""
+        held = VersionedTable(self.spark, self.table_path(name), name)
+        version = held.current_version()
+        return None if version is None else self.spark.read.parquet(held.version_path(version))
+
 
 VIEWS = {"stg_users": ("users", USER_COLUMNS), "stg_savings_plans": ("savings_plan", PLAN_COLUMNS), "stg_savings_transactions": ("savings_transaction", TXN_COLUMNS)}
 
+TABLES = ("dim_users", "dim_savings_plans", "fct_transactions")
+
 
 def publish_views(marts: Marts, raw: Callable[[str], RawTable]) -> dict[str, DataFrame]:
     """The three staging views over the raw tables that ``raw`` gives by source."""

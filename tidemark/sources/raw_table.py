@@ -131,6 +131,17 @@ class VersionedTable:
         return self.spark.read.parquet(self.write_version(df, self._next_version()))
 
 
+def write_at_once(spark: SparkSession, rows: DataFrame, path: str, part: str = "") -> None:
+    """Write rows to the folder ``path`` (to ``part`` inside it), which appears when all are written."""
+    parent, _, _ = path.rpartition("/")
+    hidden = f"{parent}/_incoming-{uuid.uuid4().hex[:12]}"
+    rows.write.parquet(f"{hidden}/{part}" if part else hidden)
+    fs, source, jvm = _hadoop(spark, hidden)
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    if fs.exists(target) or not fs.rename(source, target):
+        raise RuntimeError(f"{path} was written by someone else")
+
+
 class RawTable:
     """A raw table: a base of records and the batches merged since.
 
@@ -162,11 +173,13 @@ class RawTable:
     def bases(self) -> dict[int, list[int]]:
         """The versions under each base, in order."""
         if self._bases is None:
-            number = lambda folder: int(folder.rpartition("=")[2])
-            found = [f for f in list_dirs(self.spark, self.path) if f.startswith("base=")]
-            self._bases = {number(f): sorted(map(number, list_dirs(self.spark, f"{self.path}/{f}"))) for f in sorted(found, key=number)}
+            self._bases = {base: self._numbers(f"{self.path}/base={base}", "version=") for base in self._numbers(self.path, "base=")}
         return self._bases
 
+    def _numbers(self, folder: str, prefix: str) -> list[int]:
+        """Numbers of the sub-folders with a prefix; others were left by failed writes."""
+        return sorted(int(name.removeprefix(prefix)) for name in list_dirs(self.spark, folder) if name.startswith(prefix))
+
     def current_version(self) -> int | None:
         """The newest version; None before the first merge."""
         return max((v for versions in self.bases().values() for v in versions), default=0) or None
@@ -221,16 +234,11 @@ class RawTable:
     # -- writing -----------------------------------------------------------
     def _publish(self, records: DataFrame, base: int, version: int) -> None:
         """Write records where no reader looks, then move them to their place."""
-        hidden = f"{self.path}/_incoming-{uuid.uuid4().hex[:12]}"
-        records.select(*[f.name for f in RAW_SCHEMA.fields]).write.parquet(f"{hidden}/version={version}")
-        new_base = base not in self.bases()
-        source, target = (hidden, f"{self.path}/base={base}") if new_base else (f"{hidden}/version={version}", f"{self.path}/base={base}/version={version}")
-        fs, src, jvm = _hadoop(self.spark, source)
-        dst = jvm.org.apache.hadoop.fs.Path(target)
-        if fs.exists(dst) or not fs.rename(src, dst):
-            raise RuntimeError(f"{target} was written by someone else")
-        if not new_base:
-            remove_own_folder(self.spark, hidden)
+        rows = records.select(*[f.name for f in RAW_SCHEMA.fields])
+        if base in self.bases():
+            write_at_once(self.spark, rows, f"{self.path}/base={base}/version={version}")
+        else:
+            write_at_once(self.spark, rows, f"{self.path}/base={base}", f"version={version}")
         self.bases().setdefault(base, []).append(version)
 
     def merge(self, batch: DataFrame) -> int:
@@ -247,14 +255,16 @@ class RawTable:
         held = self.read().select("record_key") if before.rows else None
         self._publish(batch.observe(obs, F.count(F.lit(1)).alias("rows"), latest.alias("wm")), base, version)
         merged, watermark = int(obs.get["rows"]), int(obs.get["wm"])
-        matched = held.join(self._batch(base, version).select("record_key"), "record_key", "left_semi").count() if before.rows else 0
+        matched = held.join(self.batch(version).select("record_key"), "record_key", "left_semi").count() if before.rows else 0
         # A batch that ends before the watermark may have replaced the record that set it.
         if watermark >= before.watermark_micros or not matched:
             self._stats[version] = VersionStats(before.rows + merged - matched, max(watermark, before.watermark_micros))
         self._compact_if_due(base, version)
         return version
 
-    def _batch(self, base: int, version: int) -> DataFrame:
+    def batch(self, version: int) -> DataFrame:
+        """The records that a merge wrote."""
+        base = min(b for b, versions in self.bases().items() if version in versions)
         return self.spark.read.schema(RAW_SCHEMA).parquet(f"{self.path}/base={base}/version={version}")
 
     def _compact_if_due(self, base: int, version: int) -> None:
