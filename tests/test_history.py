@@ -16,6 +16,7 @@ from tests import inputs
 from tests.conftest import data_dir
 from tidemark.plans import jobs
 from tidemark.plans import loader as ld
+from tidemark.sources.raw_table import RawTable
 
 
 @pytest.fixture(scope="module")
@@ -159,3 +160,37 @@ def test_lapsed_stamps_are_listed(spark, small, tmp_path):
     targets, _ = bf.simulate(base)
     loaded = {k: (v["run_id"], v["cursor"].timestamp()) for k, v in targets["users"].items() if v["stamped"]}
     assert loaded.items() <= found.items() and "late" not in loaded
+
+
+def test_upkeep_keeps_recent_versions_whole(spark, small):
+    runs, days = runs_of(small), 20
+    targets, reports = bf.simulate(small)
+    polls = {run: at for run, at, _ in runs}
+    want, expired = {}, 0
+    for n in bf.ORDER:
+        merges = [r["run_id"] for r in reports if r["source"] == n and r["merged"] and r["extracted"]]
+        for version, run in enumerate(merges, 1):
+            if version < len(merges) and polls[merges[version]] <= runs[-1][1] - timedelta(days=days):
+                expired += 1
+                continue
+            held = bf.simulate(small, runs=[r for r in runs if r[0] <= run])[0][n]
+            want[n, version] = (run, len(held), sum(targets[n][k]["run_id"] != v["run_id"] for k, v in held.items()))
+    found = jobs.raw_table_upkeep(spark, small, days).collect()
+    assert {(r.source, r.version): (r.run_id, r.n_rows, r.n_outdated) for r in found} == want
+    assert expired and len(want) > 3
+
+
+def test_expired_versions_are_gone_and_later_ones_unchanged(spark, small):
+    wh = jobs.run_full_schedule(spark, small).warehouse
+    table, users = wh.raw("savings_transaction"), wh.raw("users")
+    newest = table.current_version()
+    rows = lambda t, v=None: {(r.record_key, r.change_id) for r in t.read(v).collect()}
+    before = {v: rows(table, v) for v in range(2, newest + 1)}
+    assert before and table.expire(2) == [] and table.expire(2) == []
+    for t in (table, RawTable(spark, table.path)):
+        assert {v: rows(t, v) for v in before} == before and rows(t) == before[newest]
+        with pytest.raises(ValueError):
+            t.read(1)
+    foreign = [f"{users.path}/base={b}" for b in users.bases() if b < users.current_version()]
+    assert foreign and RawTable(spark, users.path).expire(users.current_version()) == foreign
+    assert rows(users, 1)

@@ -27,12 +27,15 @@ def check_primary_key(rows: DataFrame, key: str) -> DataFrame:
     )
 
 
-def check_foreign_key(child: DataFrame, parent: DataFrame, fk: str, pk: str, child_key: str) -> DataFrame:
+def check_foreign_key(
+    child: DataFrame, parent: DataFrame, fk: str, pk: str, child_key: str, counted: DataFrame | None = None
+) -> DataFrame:
     """Child rows whose non-NULL reference matches no parent key (exact
-    text).  NULL references are not violations."""
+    text).  NULL references are not violations.  ``counted`` as in
+    :func:`~tidemark.operators.joins.skew_split_join`."""
     parents = parent.select(F.col(pk).alias(fk)).where(F.col(fk).isNotNull()).distinct()
     refs = child.where(F.col(fk).isNotNull()).select(child_key, fk)
-    return skew_split_join(refs, parents, fk, "left_anti").select(child_key, fk)
+    return skew_split_join(refs, parents, fk, "left_anti", counted=counted).select(child_key, fk)
 
 
 def cursor_problems(

@@ -39,13 +39,18 @@ def skew_split_join(
     key: str,
     how: str = "left",
     hot_rows: int = DEFAULT_HOT_ROWS,
+    counted: DataFrame | None = None,
 ) -> DataFrame:
     """``left.join(right, key, how)`` for a ``right`` side unique in ``key``,
     with hot keys of ``left`` joined by broadcast.
 
     ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``.  Keys are
-    compared as they are (equal text); NULL keys never match."""
-    hot = hot_keys(left, key, hot_rows).limit(MAX_HOT_KEYS).collect()
+    compared as they are (equal text); NULL keys never match.
+
+    ``counted`` is a frame that is cheap to read and holds each key at least as
+    often as ``left``, such as the log that ``left`` was reduced from.  With it
+    ``left`` is computed once only."""
+    hot = hot_keys(left if counted is None else counted, key, hot_rows).limit(MAX_HOT_KEYS).collect()
     if not hot:
         return left.join(right, on=key, how=how)
     values = [r[key] for r in hot]

@@ -74,7 +74,7 @@ def check_foreign_key(spark: SparkSession, base: str) -> DataFrame:
     tl, pl = cl.txn_log(base), cl.plan_log(base)
     txns = cl.state_as_of(tl.read(spark).select(*LOG_COLUMNS, "txn_id", "plan_id"), tl.key, at)
     plans = cl.state_as_of(pl.read(spark).select(*LOG_COLUMNS, "plan_id"), pl.key, at)
-    return ck.check_foreign_key(txns, plans, "plan_id", "plan_id", "txn_id")
+    return ck.check_foreign_key(txns, plans, "plan_id", "plan_id", "txn_id", counted=tl.read(spark).select("plan_id"))
 
 
 def check_target_keys(spark: SparkSession, base: str) -> DataFrame:

@@ -16,8 +16,6 @@ from tidemark.operators.records import typed_fields
 from tidemark.plans import models as md
 from tidemark.sources.raw_table import RawTable, list_dirs, write_at_once
 
-PERIOD = ("valid_from", "valid_to")
-
 
 @dataclass
 class PlanHistory:
@@ -34,14 +32,15 @@ class PlanHistory:
     def extend(self) -> None:
         """Close what the merges since the last call replaced.
 
-        A call that dies leaves whole folders only, and the next one goes on there."""
+        A call that dies leaves whole folders only, and the next one goes on there.
+        Extend the history before the raw table's old versions expire."""
         done = set(list_dirs(self.spark, self.path))
         for version in range(1, (self.table.current_version() or 0) + 1):
             if f"merge={version}" not in done:
                 after = self.table.batch(version).select("record_key", F.col("cursor").alias("next"))
                 replaced = self.table.read(version - 1).join(after, "record_key")
                 closed = replaced.selectExpr(*typed_fields(md.PLAN_COLUMNS), "CAST(next AS timestamp_ntz) AS valid_to")
-                write_at_once(self.spark, closed, f"{self.path}/merge={version}")
+                write_at_once(self.spark, {"": closed}, f"{self.path}/merge={version}")
 
     def read(self) -> DataFrame:
         """The eleven plan columns with ``valid_from`` and ``valid_to`` (null while current).

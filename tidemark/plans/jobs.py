@@ -371,6 +371,29 @@ def merge_versions_per_table(spark: SparkSession, base: str) -> DataFrame:
     return versions.withColumn("watermark", F.timestamp_micros("micros")).drop("micros")
 
 
+def raw_table_upkeep(spark: SparkSession, base: str, days: int = 90) -> DataFrame:
+    """The versions of each raw table that can still be read after the scheduled
+    loads and an upkeep that keeps those current in the last ``days``: the run
+    that wrote each, its records, and how many of them a later merge replaced."""
+    res = run_full_schedule(spark, base, label="upkeep")
+    polls = {run.run_id: run.poll_micros for run in res.runs}
+    since = polls[max(polls)] - days * DAY_MICROS
+    empty = spark.createDataFrame([], "source string, version bigint, run_id bigint, n_rows bigint, n_outdated bigint")
+    parts = [empty]
+    for name in SOURCE_ORDER:
+        merges = sorted((r["version"], r["run_id"]) for r in res.reports if r["source"] == name and r["merged"] and r["extracted"])
+        replaced_at = [polls[run_id] for _, run_id in merges[1:]] + [since + 1]
+        kept = [merge for merge, end in zip(merges, replaced_at) if end > since]
+        table = res.warehouse.raw(name)
+        if kept:
+            table.expire(kept[0][0])
+        newest = table.read().select("record_key", F.col("loaded_run_id").alias("newest"))
+        for version, run_id in kept:
+            counts = table.read(version).join(newest, "record_key").agg(F.count("*").alias("n_rows"), F.count_if(F.col("newest") != F.col("loaded_run_id")).alias("n_outdated"))
+            parts.append(counts.select(F.lit(name).alias("source"), F.lit(version).alias("version"), F.lit(run_id).alias("run_id"), "n_rows", "n_outdated"))
+    return functools.reduce(DataFrame.unionByName, parts)
+
+
 def _merged_batches(res: ScheduleResult, name: str) -> DataFrame | None:
     """Staged batches of a source from runs whose merge went through."""
     b = res.warehouse.batches(name)

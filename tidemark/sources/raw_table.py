@@ -131,11 +131,12 @@ class VersionedTable:
         return self.spark.read.parquet(self.write_version(df, self._next_version()))
 
 
-def write_at_once(spark: SparkSession, rows: DataFrame, path: str, part: str = "") -> None:
-    """Write rows to the folder ``path`` (to ``part`` inside it), which appears when all are written."""
+def write_at_once(spark: SparkSession, parts: dict[str, DataFrame], path: str) -> None:
+    """Write frames to sub-folders of ``path`` (or, named "", to itself), which appears when all are written."""
     parent, _, _ = path.rpartition("/")
     hidden = f"{parent}/_incoming-{uuid.uuid4().hex[:12]}"
-    rows.write.parquet(f"{hidden}/{part}" if part else hidden)
+    for part, rows in parts.items():
+        rows.write.parquet(f"{hidden}/{part}".rstrip("/"))
     fs, source, jvm = _hadoop(spark, hidden)
     target = jvm.org.apache.hadoop.fs.Path(path)
     if fs.exists(target) or not fs.rename(source, target):
@@ -168,6 +169,7 @@ class RawTable:
         self._stats: dict[int, VersionStats] = {}
         #: Versions by base; listed from storage once, then kept up to date by this object's own commits.
         self._bases: dict[int, list[int]] | None = None
+        self._made: set[int] = set()
 
     # -- reading -----------------------------------------------------------
     def bases(self) -> dict[int, list[int]]:
@@ -236,10 +238,15 @@ class RawTable:
         """Write records where no reader looks, then move them to their place."""
         rows = records.select(*[f.name for f in RAW_SCHEMA.fields])
         if base in self.bases():
-            write_at_once(self.spark, rows, f"{self.path}/base={base}/version={version}")
+            write_at_once(self.spark, {"": rows}, f"{self.path}/base={base}/version={version}")
+            self.bases()[base].append(version)
         else:
-            write_at_once(self.spark, rows, f"{self.path}/base={base}", f"version={version}")
-        self.bases().setdefault(base, []).append(version)
+            self._publish_base({version: rows}, base)
+
+    def _publish_base(self, versions: dict[int, DataFrame], base: int) -> None:
+        write_at_once(self.spark, {f"version={v}": rows for v, rows in versions.items()}, f"{self.path}/base={base}")
+        self.bases()[base] = sorted(versions)
+        self._made.add(base)
 
     def merge(self, batch: DataFrame) -> int:
         """Merge records with unique keys as the next version and return its number.
@@ -274,6 +281,26 @@ class RawTable:
         if rows >= self.stats(base).rows or len(batches) >= MAX_BATCHES:
             self._publish(self.read(version), version, version)
 
+    def expire(self, oldest: int) -> list[str]:
+        """Give up the versions before ``oldest``; later ones stay readable and unchanged.
+
+        ``oldest`` becomes a base together with the batches after it, so readers
+        see the change at once.  Data that no version needs any more is deleted if
+        this object wrote it; folders that others wrote are returned instead."""
+        outdated = [b for b in self.bases() if b < oldest]
+        if outdated and oldest not in self.bases():
+            later = [v for v in self.bases()[max(outdated)] if v > oldest]
+            self._publish_base({oldest: self.read(oldest)} | {v: self.batch(v) for v in later}, oldest)
+        left = []
+        for base in outdated:
+            folder = f"{self.path}/base={base}"
+            if base in self._made:
+                remove_own_folder(self.spark, folder)
+            else:
+                left.append(folder)
+            del self.bases()[base]
+        return left
+
 
 def stage(spark: SparkSession, batch: DataFrame, path: str) -> tuple[DataFrame, int, int, int]:
     """Land a change batch once so every later step sees the same rows.
