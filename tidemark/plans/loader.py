@@ -233,7 +233,7 @@ def sync_source(
     at = micros_literal(poll_micros)
     snapshot = source.snapshot(at) if candidates is None else candidates.select(*RAW_FRAME)
     if source.is_collection:
-        snapshot = rec.backfill_cursor(snapshot, table.read().select("record_key"), at, source.cursor_field)
+        snapshot = rec.backfill_cursor(snapshot, table.keys(), at, source.cursor_field)
         if poll_micros <= before.watermark_micros - lookback_micros:
             lapsed = snapshot.where("stamped").select("record_key", "cursor", F.lit(run_id).cast("bigint").alias("run_id"))
             lapsed.write.mode("append").parquet(wh.lapsed_path(source.name))
@@ -446,7 +446,7 @@ def _carry(wh: Warehouse, source: Source, r: dict, candidates: DataFrame, lookba
     if blocked_stamps:
         lacks = F.col("data").isNotNull() & F.col("cursor").isNull()
         unloaded = candidates.where(lacks).join(
-            wh.raw(source.name).read().select("record_key"), "record_key", "left_anti"
+            wh.raw(source.name).keys(), "record_key", "left_anti"
         )
         rows = rows.unionByName(unloaded)
     path = f"{wh.root}/carry/{source.name}/{r['run_id']}-{uuid.uuid4().hex[:12]}"

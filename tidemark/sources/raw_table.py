@@ -38,9 +38,14 @@ RAW_SCHEMA = T.StructType(
     ]
 )
 
+#: As readers of the whole folder see a raw table.
+FILE_SCHEMA = T.StructType([*RAW_SCHEMA.fields, T.StructField("base", T.IntegerType()), T.StructField("version", T.IntegerType())])
+
 SUCCESS = "_SUCCESS"
 #: Batches after which a raw table gets a new base, however small they are.
 MAX_BATCHES = 30
+#: Largest batch whose keys are sent to every task that reads the table's keys.
+BROADCAST_KEYS = 1_000_000
 
 
 def _hadoop(spark: SparkSession, path: str):
@@ -131,6 +136,17 @@ class VersionedTable:
         return self.spark.read.parquet(self.write_version(df, self._next_version()))
 
 
+def _records_sql(files: str, base: str) -> str:
+    """The latest record of each key, from a base and the batches after it."""
+    columns = [f.name for f in RAW_SCHEMA.fields]
+    later = f"FROM {files} AS later WHERE base = {base} AND version > base"
+    latest = f"SELECT record_key, max_by(struct({', '.join(columns[1:])}), version) AS record {later} GROUP BY record_key"
+    return (
+        f"SELECT {', '.join(columns)} FROM {files} AS held WHERE base = {base} AND version = base "
+        f"AND NOT EXISTS (SELECT 1 {later} AND later.record_key = held.record_key) UNION ALL SELECT record_key, record.* FROM ({latest})"
+    )
+
+
 def write_at_once(spark: SparkSession, parts: dict[str, DataFrame], path: str) -> None:
     """Write frames to sub-folders of ``path`` (or, named "", to itself), which appears when all are written."""
     parent, _, _ = path.rpartition("/")
@@ -153,7 +169,7 @@ class RawTable:
 
     A merge writes its batch only.  Readers take the newest base, leave out
     records whose key a later batch holds, and add each key's latest one
-    (:meth:`records_sql`).  Once the batches have grown as large as the base,
+    (:func:`_records_sql`).  Once the batches have grown as large as the base,
     the whole table is written as a new base, so that reading stays cheap and
     a record is rewritten a logarithmic number of times.
 
@@ -170,6 +186,7 @@ class RawTable:
         #: Versions by base; listed from storage once, then kept up to date by this object's own commits.
         self._bases: dict[int, list[int]] | None = None
         self._made: set[int] = set()
+        self._batch_rows: dict[int, int] = {}
 
     # -- reading -----------------------------------------------------------
     def bases(self) -> dict[int, list[int]]:
@@ -193,29 +210,29 @@ class RawTable:
             self._publish(empty.coalesce(1), 0, 0)
             self._stats[0] = VersionStats(0, 0)
 
-    def records_sql(self, version: int | None = None) -> str:
-        """The table's records as a query over its folder.
-
-        Without a version the query finds the newest base and batches each time
-        it runs, whoever wrote them."""
+    def records_sql(self) -> str:
+        """The table's records as a query that finds the newest base and batches
+        each time it runs, whoever wrote them."""
         files = "parquet.`" + self.path.replace("`", "``") + "`"
-        columns = [f.name for f in RAW_SCHEMA.fields]
-        if version is None:
-            base, upto = f"(SELECT max(base) FROM {files})", ""
-        else:
-            base = str(max(b for b in self.bases() if b <= version))
-            upto = f" AND version <= {version}"
-        whole = f"SELECT {', '.join(columns)} FROM {files} AS held WHERE base = {base} AND version = base"
-        if version is not None and int(base) == version:
-            return whole
-        later = f"FROM {files} AS later WHERE base = {base} AND version > base{upto}"
-        latest = f"SELECT record_key, max_by(struct({', '.join(columns[1:])}), version) AS record {later} GROUP BY record_key"
-        return f"{whole} AND NOT EXISTS (SELECT 1 {later} AND later.record_key = held.record_key) UNION ALL SELECT record_key, record.* FROM ({latest})"
+        return _records_sql(files, f"(SELECT max(base) FROM {files})")
 
     def read(self, version: int | None = None) -> DataFrame:
         """The records of a version (default: the one now current)."""
         self.create()
-        return self.spark.sql(self.records_sql((self.current_version() or 0) if version is None else version))
+        version = (self.current_version() or 0) if version is None else version
+        base = max(b for b in self.bases() if b <= version)
+        if base == version:
+            return self.batch(version, base)
+        return self.spark.sql(_records_sql("{files}", str(base)), files=self._files(base, version))
+
+    def keys(self) -> DataFrame:
+        """``record_key`` of every record held now; keys that several merges wrote are repeated."""
+        self.create()
+        return self._files(max(self.bases()), self.current_version() or 0).select("record_key")
+
+    def _files(self, base: int, version: int) -> DataFrame:
+        folders = [f"{self.path}/base={base}/version={v}" for v in self.bases()[base] if v <= version]
+        return self.spark.read.schema(FILE_SCHEMA).option("basePath", self.path).parquet(*folders)
 
     def stats(self, version: int | None = None) -> VersionStats:
         """Row count and watermark (latest cursor, epoch when none) of a
@@ -259,25 +276,34 @@ class RawTable:
         version, base = (self.current_version() or 0) + 1, max(self.bases())
         obs = Observation(f"merge_{uuid.uuid4().hex}")
         latest = F.unix_micros(F.coalesce(F.max("cursor"), epoch()))
-        held = self.read().select("record_key") if before.rows else None
+        held = self.keys()
         self._publish(batch.observe(obs, F.count(F.lit(1)).alias("rows"), latest.alias("wm")), base, version)
         merged, watermark = int(obs.get["rows"]), int(obs.get["wm"])
-        matched = held.join(self.batch(version).select("record_key"), "record_key", "left_semi").count() if before.rows else 0
+        matched = 0
+        if before.rows:
+            written = self.batch(version).select("record_key")
+            written = F.broadcast(written) if merged <= BROADCAST_KEYS else written
+            matched = held.join(written, "record_key", "left_semi").agg(F.count_distinct("record_key")).first()[0]
+        self._batch_rows[version] = merged
         # A batch that ends before the watermark may have replaced the record that set it.
         if watermark >= before.watermark_micros or not matched:
             self._stats[version] = VersionStats(before.rows + merged - matched, max(watermark, before.watermark_micros))
         self._compact_if_due(base, version)
         return version
 
-    def batch(self, version: int) -> DataFrame:
-        """The records that a merge wrote."""
-        base = min(b for b, versions in self.bases().items() if version in versions)
+    def batch(self, version: int, base: int | None = None) -> DataFrame:
+        """The records that a merge wrote, or those of a base."""
+        if base is None:
+            base = min(b for b, versions in self.bases().items() if version in versions)
         return self.spark.read.schema(RAW_SCHEMA).parquet(f"{self.path}/base={base}/version={version}")
 
     def _compact_if_due(self, base: int, version: int) -> None:
         """Write a new base when the batches hold as many rows as the old one."""
         batches = self.bases()[base][1:]
-        rows = self.spark.read.schema(RAW_SCHEMA).parquet(*(f"{self.path}/base={base}/version={v}" for v in batches)).count()
+        for v in batches:
+            if v not in self._batch_rows:
+                self._batch_rows[v] = self.batch(v, base).count()
+        rows = sum(self._batch_rows[v] for v in batches)
         if rows >= self.stats(base).rows or len(batches) >= MAX_BATCHES:
             self._publish(self.read(version), version, version)
 
