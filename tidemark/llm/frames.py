@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.session import shared_root
+from tidemark.session import new_workspace, shared_root
+
+#: Spark deletes the shuffle files of a query when it ends; a lost one would be computed anew.
+SHORT_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def free_name(name: str, *frames: DataFrame) -> str:
@@ -30,6 +33,38 @@ def saved(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+class Scratch:
+    """Intermediate tables of one long job, in a folder of their own on the shared storage.
+
+    They are Parquet files, of which later steps read the columns they need. Each
+    can be dropped after its last use, and the shuffles behind it go once it is
+    written, so that a job of many steps needs room for few of them at a time.
+    """
+
+    def __init__(self, spark: SparkSession, name: str) -> None:
+        self.spark = spark
+        self.root = new_workspace(spark, name)
+
+    def saved(self, frame: DataFrame, name: str) -> DataFrame:
+        """``frame``, computed once and written as table ``name``."""
+        before = self.spark.conf.get(SHORT_SHUFFLES, None)
+        self.spark.conf.set(SHORT_SHUFFLES, "true")
+        try:
+            frame.write.option("compression", "zstd").parquet(f"{self.root}/{name}")
+        finally:
+            if before is None:
+                self.spark.conf.unset(SHORT_SHUFFLES)
+            else:
+                self.spark.conf.set(SHORT_SHUFFLES, before)
+        return self.spark.read.schema(frame.schema).parquet(f"{self.root}/{name}")
+
+    def drop(self, *names: str) -> None:
+        """Delete tables that this object wrote and that nothing reads any more."""
+        for name in names:
+            path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.root}/{name}")
+            path.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
+
+
 def running_totals(frame: DataFrame, order: list[Column], totals: dict[str, Column]) -> DataFrame:
     """Each row with the sums of all rows up to and including it, in global order.
 

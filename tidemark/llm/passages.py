@@ -14,7 +14,7 @@ word by word, and what they have in common is reported as well.
 from __future__ import annotations
 
 import re
-import string
+from functools import lru_cache
 from itertools import takewhile
 
 import numpy as np
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from tidemark.llm.components import components, groups
-from tidemark.llm.frames import free_name, saved
+from tidemark.llm.frames import Scratch, free_name
 from tidemark.llm.words import LOWER_CASE, shingle_hashes, spaced_words
 
 SHINGLE = 5
@@ -44,25 +44,25 @@ BAND_ROWS = 4
 #: Paragraphs that one task compares with each other.
 GROUP_ROWS = 512
 
-_VALUES = np.random.default_rng(1).integers(1, 1 << 63, size=(2, BANDS * BAND_ROWS, 1), dtype=np.uint64)
+#: A number to mix in and an odd factor for each MinHash value.
+MIXED_IN, FACTORS = np.random.default_rng(1).integers(0, 1 << 31, size=(2, BANDS * BAND_ROWS, 1), dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 #: An odd number and its inverse modulo 2^64, and a number for each octet.
 BASE = np.uint64(0x9E3779B97F4A7C15)
 INVERSE = np.uint64(pow(int(BASE), -1, 1 << 64))
 OCTETS = np.random.default_rng(2).integers(1, 1 << 63, size=256, dtype=np.uint64)
 WHITE_SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
-#: The same white space and lower case for text that is not encoded.
+#: The same white space for text that is not encoded.
 WORDS = re.compile(r"[^ \t\n\v\f\r]+")
-LOWER_CASE_TEXT = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 RUNS = "array<struct<hash:bigint,word:bigint,start:bigint,end:bigint>>"
 PARAGRAPHS = "array<struct<nth:int,start:int,end:int,n_words:int,digest:binary,bands:array<bigint>>>"
 
 
 def bands(hashes: np.ndarray) -> list[int]:
     """One number for each band of the MinHash values of a set of shingles."""
-    lowest = np.full(BANDS * BAND_ROWS, np.iinfo(np.uint64).max)
-    for at in range(0, len(hashes), 4096):
-        mixed = (hashes[at : at + 4096] ^ _VALUES[0]) * (_VALUES[1] | np.uint64(1))
-        lowest = np.minimum(lowest, (mixed ^ (mixed >> np.uint64(32))).min(axis=1))
+    upper = (hashes >> np.uint64(32)).astype(np.uint32)
+    lowest = np.full(BANDS * BAND_ROWS, np.iinfo(np.uint32).max)
+    for at in range(0, len(upper), 4096):
+        lowest = np.minimum(lowest, ((upper[at : at + 4096] ^ MIXED_IN) * FACTORS).min(axis=1))
     return [xxh3_64_intdigest(part.tobytes(), k) - (1 << 63) for k, part in enumerate(lowest.reshape(BANDS, BAND_ROWS))]
 
 
@@ -105,28 +105,21 @@ def blocks(text: str) -> list[tuple[int, int, int, list[bytes]]]:
     return found
 
 
-def paragraphs(text: str | None, known: dict[bytes, list[int]]) -> list[dict]:
+def paragraphs(text: str, words_hashed: np.ndarray, known: dict[bytes, list[int]]) -> list[dict]:
     """The paragraphs of at least ``MIN_WORDS`` words. ``known`` has the bands of those seen before."""
-    found = []
-    for nth, start, end, words in blocks(text or ""):
+    first = np.arange(max(0, len(words_hashed) - SHINGLE + 1))
+    shingles = range_hashes(words_hashed, first, first + SHINGLE)
+    found, at = [], 0
+    for nth, start, end, words in blocks(text):
         if len(words) >= MIN_WORDS:
             digest = xxh3_128_digest(b" ".join(words))
             if digest not in known:
-                known[digest] = bands(shingle_hashes(words, SHINGLE))
+                known[digest] = bands(shingles[at : at + len(words) - SHINGLE + 1])
             found.append({"nth": nth, "start": start, "end": end, "n_words": len(words), "digest": digest, "bands": known[digest]})
+        at += len(words)
     return found
 
 
-def _paragraph_column(text: str) -> Column:
-    @F.arrow_udf(PARAGRAPHS)
-    def cut(texts: pa.Array) -> pa.Array:
-        fields = [("nth", pa.int32()), ("start", pa.int32()), ("end", pa.int32()), ("n_words", pa.int32()), ("digest", pa.binary()), ("bands", pa.list_(pa.int64()))]
-        known: dict[bytes, list[int]] = {}
-        return pa.array([paragraphs(text.as_py(), known) for text in texts], pa.list_(pa.struct(fields)))
-
-    return cut(text)
-
-
 def similar(a: frozenset, b: frozenset) -> bool:
     """Whether the Jaccard similarity reaches the limit."""
     if min(len(a), len(b)) < SIMILARITY * max(len(a), len(b)):
@@ -174,53 +167,73 @@ def _wanted_words(text: str, wanted: str) -> Column:
     return cut(text, wanted)
 
 
+@lru_cache(maxsize=64)
+def _powers(base: np.uint64, size: int) -> np.ndarray:
+    return np.cumprod(np.full(size, base))
+
+
 def range_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Polynomial hash, modulo 2^64, of each range of ``values``; equal ranges have equal ones."""
-    powers = np.cumprod(np.full(len(values), BASE))
-    sums = np.r_[np.uint64(0), np.cumsum(values * powers)]
-    to_front = np.cumprod(np.full(len(values), INVERSE))
-    mixed = (sums[ends] - sums[starts]) * to_front[starts]
+    size = 1 << len(values).bit_length()
+    sums = np.r_[np.uint64(0), np.cumsum(values * _powers(BASE, size)[: len(values)])]
+    mixed = (sums[ends] - sums[starts]) * _powers(INVERSE, size)[starts]
     return (mixed ^ (mixed >> np.uint64(32))) * BASE
 
 
-def chosen_runs(text: bytes | None) -> np.ndarray:
-    """Hash, first word, start and end of some runs of ``MIN_WORDS`` words.
+def hashed_words(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A hash of each word in lower case, and the code points where it starts and ends."""
+    octets = np.frombuffer(text.encode().translate(LOWER_CASE), np.uint8)
+    edges = np.flatnonzero(np.diff(np.r_[True, WHITE_SPACE[octets], True]))
+    starts, ends = edges[::2], edges[1::2]
+    points = np.r_[0, np.cumsum(octets & 0xC0 != 0x80)]
+    return range_hashes(OCTETS[octets], starts, ends), points[starts], points[ends]
+
+
+def chosen_runs(words: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hash, first word, start and end of some runs of ``MIN_WORDS`` hashed words.
 
     Each ``PASSAGE_WORDS`` consecutive words hold the run with the lowest hash
     among theirs, whatever stands around them.
     """
-    octets = np.frombuffer((text or b"").translate(LOWER_CASE), np.uint8)
-    edges = np.flatnonzero(np.diff(np.r_[True, WHITE_SPACE[octets], True]))
-    starts, ends = edges[::2], edges[1::2]
-    if len(starts) < PASSAGE_WORDS:
+    if len(words) < PASSAGE_WORDS:
         return np.empty((0, 4), np.int64)
-    first = np.arange(len(starts) - MIN_WORDS + 1)
-    hashes = range_hashes(range_hashes(OCTETS[octets], starts, ends), first, first + MIN_WORDS).view(np.int64)
+    first = np.arange(len(words) - MIN_WORDS + 1)
+    hashes = range_hashes(words, first, first + MIN_WORDS).view(np.int64)
     reach = REACH + 1
     word = np.unique(sliding_window_view(hashes, reach).argmin(axis=1) + np.arange(len(hashes) - reach + 1))
-    points = np.r_[0, np.cumsum(octets & 0xC0 != 0x80)]
-    return np.stack([hashes[word], word, points[starts[word]], points[ends[word + MIN_WORDS - 1]]], axis=1)
+    return np.stack([hashes[word], word, starts[word], ends[word + MIN_WORDS - 1]], axis=1)
+
 
+def _search_column(text: str) -> Column:
+    """The paragraphs and the chosen runs of each text."""
+    fields = [("nth", pa.int32()), ("start", pa.int32()), ("end", pa.int32()), ("n_words", pa.int32()), ("digest", pa.binary()), ("bands", pa.list_(pa.int64()))]
+
+    @F.arrow_udf(f"struct<paragraphs:{PARAGRAPHS},runs:{RUNS}>")
+    def search(texts: pa.Array) -> pa.Array:
+        known: dict[bytes, list[int]] = {}
+        cut, chosen = [], [np.empty((0, 4), np.int64)]
+        for value in texts:
+            whole = value.as_py() or ""
+            words, starts, ends = hashed_words(whole)
+            cut.append(paragraphs(whole, words, known))
+            chosen.append(chosen_runs(words, starts, ends))
+        offsets = np.cumsum([0, *map(len, chosen[1:])]).astype(np.int32)
+        rows = pa.StructArray.from_arrays([pa.array(c) for c in np.concatenate(chosen).T.copy()], ["hash", "word", "start", "end"])
+        return pa.StructArray.from_arrays([pa.array(cut, pa.list_(pa.struct(fields))), pa.ListArray.from_arrays(offsets, rows)], ["paragraphs", "runs"])
 
-def _run_column(text: str) -> Column:
-    @F.arrow_udf(RUNS)
-    def choose(texts: pa.Array) -> pa.Array:
-        found = [chosen_runs(text.as_py()) for text in texts]
-        rows = np.concatenate([np.empty((0, 4), np.int64), *found])
-        offsets = np.cumsum([0, *map(len, found)]).astype(np.int32)
-        return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays([pa.array(c) for c in rows.T.copy()], ["hash", "word", "start", "end"]))
+    return search(text)
 
-    return choose(F.col(text).cast("binary"))
 
+def _shared_runs(runs: DataFrame, scratch: Scratch) -> DataFrame:
+    """Chosen runs that at least two documents have.
 
-def _shared_runs(named: DataFrame, text: str) -> DataFrame:
-    """Chosen runs that at least two documents have."""
-    runs = saved(named.select("id", F.explode(_run_column(text)).alias("run")).select("id", "run.*"))
+    Here and below, what is known of each hash or group is saved before it is joined
+    to the places: only then can Spark split the places of a very common one."""
     several = runs.groupBy("hash").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low <> high").select("hash")
-    return runs.join(several, "hash")
+    return runs.join(scratch.saved(several, "shared_hashes"), "hash")
 
 
-def _anchors(runs: DataFrame, paragraphs: DataFrame) -> DataFrame:
+def _anchors(runs: DataFrame, paragraphs: DataFrame, scratch: Scratch) -> DataFrame:
     """The runs that shared paragraphs do not account for, each with its ``first`` place.
 
     Paragraphs account for a run if all its occurrences lie in those of the same
@@ -236,7 +249,8 @@ def _anchors(runs: DataFrame, paragraphs: DataFrame) -> DataFrame:
         both = both.withColumn(f"at_{place}", F.when(before["end"] > F.col(place), before))
     groups_of = F.when(F.col("at_start").isNotNull() & F.col("at_last").isNotNull(), F.concat("at_start.group_key", "at_last.group_key"))
     repeated = F.coalesce(~F.col("at_start.kept") & ~F.col("at_last.kept"), F.lit(False))
-    placed = saved(both.where("hash is not null").select("id", "hash", "word", "start", "end", groups_of.alias("groups"), repeated.alias("repeated")))
+    marked = both.where("hash is not null").select("id", "hash", "word", "start", "end", groups_of.alias("groups"), repeated.alias("repeated"))
+    placed = scratch.saved(marked, "runs_in_groups")
     holders = placed.groupBy("hash").agg(
         F.min(F.struct("repeated", "id", "word")).alias("first"),
         F.min("id").alias("low"),
@@ -247,7 +261,7 @@ def _anchors(runs: DataFrame, paragraphs: DataFrame) -> DataFrame:
     )
     company = F.unhex(F.md5(F.concat_ws(" ", "first.id", "low", "high", "all").cast("binary")))
     rest = holders.where("not (inside and alike)").select("hash", F.struct("first.id", "first.word").alias("first"), company.alias("company"))
-    return placed.select("id", "hash", "word", "start", "end").join(rest, "hash")
+    return placed.select("id", "hash", "word", "start", "end").join(scratch.saved(rest, "first_places"), "hash")
 
 
 def surroundings(text: str, runs: list[dict]) -> list[dict]:
@@ -255,7 +269,7 @@ def surroundings(text: str, runs: list[dict]) -> list[dict]:
 
     Runs that do not stand in this text are left out.
     """
-    text = text.translate(LOWER_CASE_TEXT)
+    text = text.encode().translate(LOWER_CASE).decode()
     words = [match.span() for match in WORDS.finditer(text)]
     found = []
     for run in runs:
@@ -272,11 +286,11 @@ def common_words(a: str, b: str, backwards: bool = False) -> tuple[int, int, int
 
     Counted from the end if ``backwards``.
     """
-    in_a, in_b = list(WORDS.finditer(a)), list(WORDS.finditer(b))
+    in_a = list(WORDS.finditer(a))
+    in_b = in_a if a == b else list(WORDS.finditer(b))
     if backwards:
-        in_a.reverse()
-        in_b.reverse()
-    n = sum(1 for _ in takewhile(lambda pair: pair[0][0] == pair[1][0], zip(in_a, in_b)))
+        in_a, in_b = in_a[::-1], in_b[::-1]
+    n = len(in_a) if a == b else sum(1 for _ in takewhile(lambda pair: pair[0][0] == pair[1][0], zip(in_a, in_b)))
     if not n:
         return 0, 0, 0
     if backwards:
@@ -308,19 +322,18 @@ def _common_column(mine: tuple[str, str], theirs: tuple[str, str]) -> Column:
     return compare(*mine, *theirs)
 
 
-def _extended(anchors: DataFrame, named: DataFrame) -> DataFrame:
+def _extended(anchors: DataFrame, named: DataFrame, scratch: Scratch) -> DataFrame:
     """Each run with the words around it that it shares with its first place.
 
     The first place itself reaches as far as any other does. ``word`` and ``stop``
     number the first word and the one after the last.
     """
-    anchors = saved(anchors)
-    placed = saved(_with_surroundings(anchors, named))
+    placed = scratch.saved(_with_surroundings(anchors, named), "surroundings")
     owners = anchors.select("hash", "first.id", "first.word", "company").dropDuplicates(["hash"])
     # Joined by place, not by hash alone, so that a very common run spreads over many tasks.
     firsts = placed.join(owners, ["hash", "id", "word"]).dropDuplicates(["hash"])
     firsts = firsts.select("hash", "company", *(F.col(name).alias(f"first_{name}") for name in ("id", "word", "start", "end", "before", "after")))
-    met = placed.join(firsts, "hash").where("id <> first_id or word <> first_word")
+    met = placed.join(scratch.saved(firsts, "firsts"), "hash").where("id <> first_id or word <> first_word")
     met = met.withColumn("common", _common_column(("before", "after"), ("first_before", "first_after")))
 
     def reach(prefix: str, whose: str) -> Column:
@@ -367,27 +380,31 @@ def shared_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     all their occurrences.
     """
     named = docs.where(F.col(doc_id).isNotNull()).select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
-    cut = named.select("id", F.explode(_paragraph_column("text")).alias("p"))
-    found = saved(cut.select("id", "p.*"))
+    scratch = Scratch(docs.sparkSession, "passages")
+    searched = scratch.saved(named.select("id", _search_column("text").alias("found")), "searched")
+    found = searched.select("id", F.explode("found.paragraphs").alias("p")).select("id", "p.*")
     distinct = found.groupBy("digest").agg(F.min(F.struct("id", "nth", "start", "end")).alias("place"), F.first("bands").alias("bands"))
-    distinct = saved(distinct)
+    distinct = scratch.saved(distinct, "distinct")
     keyed = distinct.select("digest", F.explode("bands").alias("key"))
     met = groups(keyed, "key", F.col("digest"), GROUP_ROWS).select(F.array_sort("members").alias("members")).distinct()
-    met = saved(met.withColumn("met", F.monotonically_increasing_id())).select("met", F.explode("members").alias("digest"))
+    met = scratch.saved(met.withColumn("met", F.monotonically_increasing_id()), "met").select("met", F.explode("members").alias("digest"))
     wanted = distinct.join(met.select("digest").distinct(), "digest").select("digest", "place.*")
     by_document = wanted.groupBy("id").agg(F.collect_list(F.struct("start", "end", "digest")).alias("wanted"))
     cut_out = named.join(by_document, "id").select(F.explode(_wanted_words("text", "wanted")).alias("found"))
-    words = saved(cut_out.select("found.*").dropDuplicates(["digest"]))
+    words = scratch.saved(cut_out.select("found.*").dropDuplicates(["digest"]), "words")
     together = met.join(words, "digest").groupBy("met").agg(F.collect_list(F.struct("digest", "words")).alias("members"))
-    linked = components(together.select(F.explode(_link_column("members")).alias("link")).select("link.a", "link.b"))
-    grouped = distinct.join(linked, distinct["digest"] == linked["node"], "left").select("digest", F.coalesce("component", "digest").alias("group_key"))
-    placed = found.join(grouped, "digest")
+    linked = components(scratch.saved(together.select(F.explode(_link_column("members")).alias("link")).select("link.a", "link.b"), "links"))
+    scratch.drop("distinct", "met", "words")
+    placed = found.drop("bands").join(linked, found["digest"] == linked["node"], "left").withColumn("group_key", F.coalesce("component", "digest"))
     spread = placed.groupBy("group_key").agg(F.min(F.struct("id", "nth")).alias("first"), F.max("id").alias("last")).where("first.id <> last")
-    similar_ones = placed.join(spread, "group_key").select(
+    similar_ones = placed.join(scratch.saved(spread, "spread"), "group_key").select(
         "id", F.col("nth").alias("paragraph"), "start", "end", "n_words", F.col("first.id").alias("group_id"), "group_key", (F.struct("id", "nth") == F.col("first")).alias("kept")
     )
-    similar_ones = saved(similar_ones)
-    return similar_ones.unionByName(_stretches(_extended(_anchors(_shared_runs(named, "text"), similar_ones), named)))
+    similar_ones = scratch.saved(similar_ones, "similar")
+    runs = _shared_runs(searched.select("id", F.explode("found.runs").alias("run")).select("id", "run.*"), scratch)
+    anchors = scratch.saved(_anchors(runs, similar_ones, scratch), "anchors")
+    scratch.drop("searched", "links", "spread", "shared_hashes", "runs_in_groups", "first_places")
+    return similar_ones.unionByName(_stretches(_extended(anchors, named, scratch)))
 
 
 def without_spans(text: str, spans: list[tuple[int, int]]) -> str:
