@@ -22,10 +22,12 @@ from tidemark.functions import variants as V
 from tidemark.functions.cursor import epoch
 from tidemark.operators import incremental as inc
 from tidemark.operators import records as rec
+from tidemark.operators.document_schema import document_schema
 from tidemark.sources import documents as docs_src
 from tidemark.plans import history as hist
 from tidemark.plans import loader as ld
 from tidemark.plans import models as md
+from tidemark.plans.payments import payment_gaps
 from tidemark.session import new_workspace, use_utc
 from tidemark.sources import changelog as cl
 from tidemark.sources import live
@@ -285,6 +287,11 @@ def monthly_user_statements(spark: SparkSession, base: str) -> DataFrame:
     return balanced.select("user_id", "currency", "month", *(a.cast("decimal(38,2)").alias(name) for name, a in amounts.items()))
 
 
+def plan_payment_gaps(spark: SparkSession, base: str) -> DataFrame:
+    """How regularly each plan was paid into by the end of 2024, against its own schedule."""
+    return payment_gaps(dim_savings_plans(spark, base), fct_transactions(spark, base), "2025-01-01")
+
+
 # -- source states ---------------------------------------------------------
 
 
@@ -620,6 +627,14 @@ def scan_documents(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def user_document_schema(spark: SparkSession, base: str) -> DataFrame:
+    """Every field of the logged user documents at any depth, with its types, how often and since when.
+
+    A change that was delivered twice counts once."""
+    use_utc(spark)
+    return document_schema(cl.user_log(base).read(spark).dropDuplicates(["change_id"]), "doc", "committed_at")
+
+
 # -- live extracts ---------------------------------------------------------
 
 
