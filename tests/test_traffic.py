@@ -33,3 +33,13 @@ def test_a_restored_table_keeps_its_batches(spark, small):
     held = lambda t: {(r.record_key, r.change_id, r.cursor) for r in t.read().collect()}
     assert stored(copy) == stored(whole.raw("savings_plan")) and held(copy) == held(whole.raw("savings_plan"))
     assert (copy.current_version(), copy.rows(), copy.watermark()) == (version, whole.raw("savings_plan").rows(), whole.raw("savings_plan").watermark())
+
+
+def test_merges_do_not_count_the_table(spark, monkeypatch):
+    monkeypatch.setattr(RawTable, "rows", forbidden)
+    table = RawTable(spark, new_workspace(spark, "uncounted"))
+    batch = spark.range(5).select(*[(F.col("id") if f.name == "record_key" else F.lit(None)).cast(f.dataType).alias(f.name) for f in RAW_SCHEMA.fields])
+    for _ in range(3):
+        table.merge(batch)
+    assert table.read().count() == 5
+    assert max(table.bases()) > 0, "half of the records were outdated"
