@@ -43,3 +43,13 @@ def test_merges_do_not_count_the_table(spark, monkeypatch):
         table.merge(batch)
     assert table.read().count() == 5
     assert max(table.bases()) > 0, "half of the records were outdated"
+
+
+def test_repair_reads_whole_records_only_where_they_differ(spark, small):
+    res = jobs.run_full_schedule(spark, small, runs=jobs.schedule(spark, small)[:1])
+    source = jobs.sources(spark, small, ["savings_plan"])[0]
+    poll = jobs.schedule(spark, small)[-1].poll_micros
+    written = ld.repair_source(res.warehouse, replace(source, snapshot=forbidden), 90, poll)
+    assert written.count()
+    state = {(r.record_key, r.change_id) for r in source.snapshot(ld.micros_literal(poll)).collect()}
+    assert state <= {(r.record_key, r.change_id) for r in res.warehouse.raw("savings_plan").read().collect()}
