@@ -53,3 +53,13 @@ def test_repair_reads_whole_records_only_where_they_differ(spark, small):
     assert written.count()
     state = {(r.record_key, r.change_id) for r in source.snapshot(ld.micros_literal(poll)).collect()}
     assert state <= {(r.record_key, r.change_id) for r in res.warehouse.raw("savings_plan").read().collect()}
+
+
+def test_upkeep_counts_without_reading_each_version(spark, small, monkeypatch):
+    """Nothing expires within so many days, so no version has to be read."""
+    monkeypatch.setattr(RawTable, "read", lambda table, version=None: forbidden() if version else whole(table))
+    found = {(r.source, r.version): r.n_rows for r in jobs.raw_table_upkeep(spark, small, 9000).collect()}
+    assert found == {(r.source, r.version): r.n_rows for r in jobs.merge_versions_per_table(spark, small).collect()}
+
+
+whole = RawTable.read
