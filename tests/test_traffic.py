@@ -63,3 +63,9 @@ def test_upkeep_counts_without_reading_each_version(spark, small, monkeypatch):
 
 
 whole = RawTable.read
+
+
+def test_key_estimates_do_not_merge_records(spark, small, monkeypatch):
+    held = {n: t.count() for n, t in jobs.raw_frames(jobs.scheduled_warehouse(spark, small)).items()}
+    monkeypatch.setattr(RawTable, "read", forbidden)
+    assert {r.source: round(r.target_keys) for r in audits.approx_key_counts(spark, small).collect()} == held

@@ -202,7 +202,7 @@ def approx_key_counts(spark: SparkSession, base: str) -> DataFrame:
     parts = []
     for n in jobs.SOURCE_ORDER:
         s = est.approx_distinct(states[n], "record_key", "source_keys")
-        t = est.approx_distinct(res.warehouse.raw(n).read(), "record_key", "target_keys")
+        t = est.approx_distinct(res.warehouse.raw(n).keys(), "record_key", "target_keys")
         parts.append(s.crossJoin(t).select(F.lit(n).alias("source"), "source_keys", "target_keys"))
     return _union(parts)
 
