@@ -69,3 +69,12 @@ def test_key_estimates_do_not_merge_records(spark, small, monkeypatch):
     held = {n: t.count() for n, t in jobs.raw_frames(jobs.scheduled_warehouse(spark, small)).items()}
     monkeypatch.setattr(RawTable, "read", forbidden)
     assert {r.source: round(r.target_keys) for r in audits.approx_key_counts(spark, small).collect()} == held
+
+
+def test_the_first_batch_of_a_stream_is_written_once(spark, small):
+    log = cl.plan_log(small)
+    stream = streams._run_log(spark, log, "first-batch")
+    assert not list_dirs(spark, f"{stream.table.path}_batches")
+    keys = log.read(spark).where("op != 'delete'").select(log.key).distinct().count()
+    assert stream.table.read().count() == keys
+    assert [r[3:] for r in stream.reports] == [(keys, keys, 0)]

@@ -112,6 +112,13 @@ class UpsertStream:
         latest = self.to_records(latest_changes(observed, self.key)).withColumn(
             "batch_id", F.lit(batch_id).cast("bigint")
         )
+        if self.table.current_version() is None:
+            # There is nothing to merge with yet: the batch becomes the table as it is.
+            first = Observation(f"first_{uuid.uuid4().hex}")
+            out = self.table.commit_batch(latest.observe(first, F.count(F.lit(1)).alias("rows")), batch_id)
+            n = int(first.get.get("rows", 0) or 0)
+            self.reports.append((self.name, batch_id, int(obs.get.get("rows", 0) or 0), n, n, 0))
+            return out
         staging = f"{self.table.path}_batches/batch_id={batch_id}-{uuid.uuid4().hex[:8]}"
         latest.write.parquet(staging)
         staged = spark.read.schema(latest.schema).parquet(staging)
