@@ -55,14 +55,14 @@ def test_repair_reads_whole_records_only_where_they_differ(spark, small):
     assert state <= {(r.record_key, r.change_id) for r in res.warehouse.raw("savings_plan").read().collect()}
 
 
-def test_upkeep_counts_without_reading_each_version(spark, small, monkeypatch):
-    """Nothing expires within so many days, so no version has to be read."""
-    monkeypatch.setattr(RawTable, "read", lambda table, version=None: forbidden() if version else whole(table))
-    found = {(r.source, r.version): r.n_rows for r in jobs.raw_table_upkeep(spark, small, 9000).collect()}
-    assert found == {(r.source, r.version): r.n_rows for r in jobs.merge_versions_per_table(spark, small).collect()}
-
-
-whole = RawTable.read
+def test_lifetimes_tell_the_size_of_every_version(spark, small):
+    table = jobs.scheduled_warehouse(spark, small).warehouse.raw("savings_plan")
+    spans = table.lifetimes().collect()
+    newest = {(r.record_key, r.change_id) for r in table.read().select("record_key", "change_id").collect()}
+    for version in range(1, table.current_version() + 1):
+        held = {(r.record_key, r.change_id) for r in table.read(version).select("record_key", "change_id").collect()}
+        lasting = [r for r in spans if r.merged <= version and (r.replaced is None or r.replaced > version)]
+        assert (sum(r.n for r in lasting), sum(r.n for r in lasting if r.replaced)) == (len(held), len(held - newest))
 
 
 def test_key_estimates_do_not_merge_records(spark, small, monkeypatch):
