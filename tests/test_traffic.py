@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import inputs
+from tidemark.operators import records as rec
 from tidemark.plans import audits, jobs
 from tidemark.plans import loader as ld
 from tidemark.session import new_workspace
@@ -78,3 +79,16 @@ def test_the_first_batch_of_a_stream_is_written_once(spark, small):
     keys = log.read(spark).where("op != 'delete'").select(log.key).distinct().count()
     assert stream.table.read().count() == keys
     assert [r[3:] for r in stream.reports] == [(keys, keys, 0)]
+
+
+def plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_stamping_sends_no_loaded_keys_to_the_driver(spark):
+    docs = spark.createDataFrame([(1, "a", '{"_id": "a"}'), (2, "b", '{"_id": "b"}'), (3, "c", '{"_id": "c", "last_updated_at": null}')], "change_id bigint, doc_key string, doc string")
+    loaded = spark.createDataFrame([("b",), ("b",), ("z",)], "record_key string")
+    stamped = rec.backfill_cursor(rec.documents_to_raw(docs), loaded, ld.micros_literal(7))
+    found = {r.record_key: (r.stamped, r.micros) for r in stamped.select("record_key", "stamped", F.unix_micros("cursor").alias("micros")).collect()}
+    assert found == {"a": (True, 7), "b": (False, None), "c": (False, None)}
+    assert "Broadcast" not in plan(stamped)
