@@ -11,6 +11,7 @@ from tests import inputs
 from tidemark.operators import records as rec
 from tidemark.plans import audits, jobs
 from tidemark.plans import loader as ld
+from tidemark.plans import models as md
 from tidemark.session import new_workspace
 from tidemark.sources import changelog as cl
 from tidemark.sources.raw_table import RAW_SCHEMA, RawTable, list_dirs
@@ -92,3 +93,11 @@ def test_stamping_sends_no_loaded_keys_to_the_driver(spark):
     found = {r.record_key: (r.stamped, r.micros) for r in stamped.select("record_key", "stamped", F.unix_micros("cursor").alias("micros")).collect()}
     assert found == {"a": (True, 7), "b": (False, None), "c": (False, None)}
     assert "Broadcast" not in plan(stamped)
+
+
+def test_a_table_loaded_once_is_read_and_counted_as_it_is(spark, small, monkeypatch):
+    monkeypatch.setattr(RawTable, "batches", forbidden)
+    res = jobs.run_full_schedule(spark, small, runs=jobs.schedule(spark, small)[:1])
+    table = res.warehouse.raw("savings_transaction")
+    assert table.rows() == table.read().count() > 0
+    assert "Exchange" not in plan(md.stg_savings_transactions(table.read()))

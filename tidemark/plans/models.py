@@ -149,12 +149,16 @@ def publish_views(marts: Marts, raw: Callable[[str], RawTable]) -> dict[str, Dat
     return {name: marts.publish_view(name, columns, raw(source)) for name, (source, columns) in VIEWS.items()}
 
 
-def build_tables(marts: Marts, views: dict[str, DataFrame], raw_txns: RawTable) -> dict[str, DataFrame]:
+def build_tables(marts: Marts, raw: Callable[[str], RawTable]) -> dict[str, DataFrame]:
     """Overwrite the two dimensions and the fact, plans before the fact.
 
+    They are built from the rows that the staging views show.  The views must merge
+    all batches they may find later; here a table that was loaded once is read as it is.
+
     Plans with very many transactions are found in the stored batches, which
     hold each transaction at least once and need no merging."""
-    stored = raw_txns.batches().select(F.try_variant_get("data", "$.plan_id", "string").alias("plan_id"))
+    views = {name: project_typed(raw(source).read(), columns) for name, (source, columns) in VIEWS.items()}
+    stored = raw("savings_transaction").batches().select(F.try_variant_get("data", "$.plan_id", "string").alias("plan_id"))
     with ThreadPoolExecutor(1) as pool:
         users = pool.submit(marts.overwrite_table, "dim_users", views["stg_users"])
         plans = marts.overwrite_table("dim_savings_plans", views["stg_savings_plans"])
@@ -165,5 +169,5 @@ def build_tables(marts: Marts, views: dict[str, DataFrame], raw_txns: RawTable)
 def build_marts(marts: Marts, raw: Callable[[str], RawTable]) -> dict[str, tuple[str, DataFrame]]:
     """Publish the views and rebuild the tables; returns ``name -> (kind, frame)``."""
     views = publish_views(marts, raw)
-    tables = build_tables(marts, views, raw("savings_transaction"))
+    tables = build_tables(marts, raw)
     return {name: ("view", df) for name, df in views.items()} | {name: ("table", df) for name, df in tables.items()}
