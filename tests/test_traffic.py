@@ -16,6 +16,7 @@ from tidemark.session import new_workspace
 from tidemark.sources import changelog as cl
 from tidemark.sources.raw_table import RAW_SCHEMA, RawTable, list_dirs
 from tidemark.streaming import jobs as streams
+from tidemark.streaming import upserts as up
 
 
 @pytest.fixture(scope="module")
@@ -101,3 +102,27 @@ def test_a_table_loaded_once_is_read_and_counted_as_it_is(spark, small, monkeypa
     table = res.warehouse.raw("savings_transaction")
     assert table.rows() == table.read().count() > 0
     assert "Exchange" not in plan(md.stg_savings_transactions(table.read()))
+
+
+def test_a_stream_merge_moves_each_side_once(spark):
+    rows = lambda *r: spark.createDataFrame(r, "record_key string, change_id bigint").selectExpr(
+        "record_key", "timestamp_micros(change_id) AS committed_at", "change_id", "0L AS batch_id", "parse_json('{}') AS data"
+    )
+    merged = up.newer_wins(rows(("kept", 1), ("newer", 1), ("older", 5)), rows(("newer", 2), ("older", 4), ("new", 3)))
+    found = {r.record_key: (r.change_id, r.applied, r.inserted) for r in merged.drop("data").collect()}
+    assert found == {"kept": (1, False, False), "newer": (2, True, False), "older": (5, False, False), "new": (3, True, True)}
+    assert plan(merged).count("Join") == 1 and "Broadcast" not in plan(merged)
+
+
+def test_a_stream_batch_is_written_with_its_table_only(spark, small):
+    log = cl.plan_log(small)
+    changes, root = log.read(spark), new_workspace(spark, "later-batch")
+    half = F.lit(changes.selectExpr("percentile(unix_micros(committed_at), 0.5)").first()[0])
+    stream = streams.upsert_stream(spark, log, root)
+    stream.apply(changes.where(F.unix_micros("committed_at") <= half), 0)
+    stream.apply(changes.where(F.unix_micros("committed_at") > half), 1)
+    assert stream.apply(changes.where("op = 'delete'"), 2) is None
+    assert not list_dirs(spark, f"{stream.table.path}_batches") and stream.table.current_version() == 2
+    held = {(r.record_key, r.change_id) for r in stream.table.read().drop("data").collect()}
+    assert held == {(r.plan_id, r.change_id) for r in up.latest_changes(changes, log.key).collect()}
+    assert stream.reports[0][4] + stream.reports[1][4] == len(held) and stream.reports[1][2] == changes.where(F.unix_micros("committed_at") > half).count()

@@ -16,8 +16,8 @@ read with ``readStream`` and applied in micro-batches by ``foreachBatch``:
 
 Per-key work is a map-side-combined ``max_by``, so a hot key (one plan
 holding a tenth of all transactions) is reduced before the shuffle and
-never stalls a task.  When a micro-batch is small its keys are broadcast
-into the merge, so the stored table is filtered without a shuffle.
+never stalls a task.  A merge joins the table and the changes once and counts
+what it applies while it writes.
 """
 
 from __future__ import annotations
@@ -30,7 +30,6 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.operators import incremental as inc
 from tidemark.operators import records as rec
 from tidemark.sources import changelog as cl
 from tidemark.sources.raw_table import VersionedTable
@@ -73,21 +72,20 @@ def latest_changes(changes: DataFrame, key: str) -> DataFrame:
     return cl.latest_per_key(changes.where(F.col("op") != F.lit("delete")), key)
 
 
-def newer_wins(current: DataFrame, changes: DataFrame, n_changes: int) -> tuple[DataFrame, DataFrame]:
+def newer_wins(current: DataFrame, changes: DataFrame) -> DataFrame:
     """Apply changes that are newer than the stored record of their key.
 
-    Returns ``(merged table, applied changes with an ``inserted`` flag)``."""
-    keys = changes.select("record_key")
-    if n_changes <= inc.BROADCAST_KEY_LIMIT:
-        keys = F.broadcast(keys)
-    stored = current.join(keys, "record_key", "left_semi").select(
-        "record_key", F.col("committed_at").alias("_c0"), F.col("change_id").alias("_k0")
-    )
-    joined = changes.join(stored, "record_key", "left")
-    newer = F.col("_c0").isNull() | (F.struct("committed_at", "change_id") > F.struct("_c0", "_k0"))
-    applied = joined.where(newer).withColumn("inserted", F.col("_c0").isNull()).drop("_c0", "_k0")
-    merged = inc.upsert(current, applied.drop("inserted"), "record_key", batch_rows=n_changes)
-    return merged, applied
+    Returns the merged table with two flags for each record: ``applied`` if it
+    came from a change, and ``inserted`` if its key was new, too.  Each side is
+    moved once, and no keys are sent to Spark's driver."""
+    names = [f.name for f in STREAM_SCHEMA.fields if f.name != "record_key"]
+    stored = current.select("record_key", F.struct(*names).alias("_old"))
+    joined = stored.join(changes.select("record_key", F.struct(*names).alias("_new")), "record_key", "full_outer")
+    version = lambda side: F.struct(f"{side}.committed_at", f"{side}.change_id")
+    new_key = F.col("_old").isNull()
+    newer = F.col("_new").isNotNull() & (new_key | (version("_new") > version("_old")))
+    merged = joined.select("record_key", F.when(newer, F.col("_new")).otherwise(F.col("_old")).alias("_row"), newer.alias("applied"), new_key.alias("inserted"))
+    return merged.select("record_key", "_row.*", "applied", "inserted")
 
 
 @dataclass
@@ -106,7 +104,6 @@ class UpsertStream:
         batch was applied before (a replay after a restart)."""
         if self.table.has_batch(batch_id):
             return None
-        spark = batch.sparkSession
         obs = Observation(f"input_{uuid.uuid4().hex}")
         observed = batch.observe(obs, F.count(F.lit(1)).alias("rows"))
         latest = self.to_records(latest_changes(observed, self.key)).withColumn(
@@ -119,21 +116,14 @@ class UpsertStream:
             n = int(first.get.get("rows", 0) or 0)
             self.reports.append((self.name, batch_id, int(obs.get.get("rows", 0) or 0), n, n, 0))
             return out
-        staging = f"{self.table.path}_batches/batch_id={batch_id}-{uuid.uuid4().hex[:8]}"
-        latest.write.parquet(staging)
-        staged = spark.read.schema(latest.schema).parquet(staging)
-        n = staged.count()
-        input_rows = int(obs.get.get("rows", 0) or 0)
-        if n == 0:
-            self.reports.append((self.name, batch_id, input_rows, 0, 0, 0))
+        if batch.where(F.col("op") != F.lit("delete")).isEmpty():
+            self.reports.append((self.name, batch_id, batch.count(), 0, 0, 0))
             return None
-        merged, applied = newer_wins(self.table.read(), staged.select(*[f.name for f in STREAM_SCHEMA.fields]), n)
-        counts = applied.agg(
-            F.count(F.lit(1)).alias("applied"), F.sum(F.col("inserted").cast("int")).alias("inserted")
-        ).first()
-        out = self.table.commit_batch(merged, batch_id)
-        a, i = int(counts["applied"] or 0), int(counts["inserted"] or 0)
-        self.reports.append((self.name, batch_id, input_rows, a, i, a - i))
+        merged = newer_wins(self.table.read(), latest)
+        counts = Observation(f"merged_{uuid.uuid4().hex}")
+        out = self.table.commit_batch(merged.observe(counts, F.count_if("applied").alias("applied"), F.count_if("inserted").alias("inserted")), batch_id)
+        a, i = int(counts.get["applied"] or 0), int(counts.get["inserted"] or 0)
+        self.reports.append((self.name, batch_id, int(obs.get.get("rows", 0) or 0), a, i, a - i))
         return out
 
 
