@@ -119,8 +119,9 @@ def test_a_stream_batch_is_written_with_its_table_only(spark, small):
     changes, root = log.read(spark), new_workspace(spark, "later-batch")
     half = F.lit(changes.selectExpr("percentile(unix_micros(committed_at), 0.5)").first()[0])
     stream = streams.upsert_stream(spark, log, root)
-    stream.apply(changes.where(F.unix_micros("committed_at") <= half), 0)
-    stream.apply(changes.where(F.unix_micros("committed_at") > half), 1)
+    for part in (F.unix_micros("committed_at") <= half, F.unix_micros("committed_at") > half):
+        changes.where(part).coalesce(1).write.mode("append").parquet(f"{root}/landing")
+        streams.run_upsert_stream(spark, stream, f"{root}/landing", cl.log_schema(log.fields), f"{root}/checkpoint")
     assert stream.apply(changes.where("op = 'delete'"), 2) is None
     assert not list_dirs(spark, f"{stream.table.path}_batches") and stream.table.current_version() == 2
     held = {(r.record_key, r.change_id) for r in stream.table.read().drop("data").collect()}

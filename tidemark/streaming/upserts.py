@@ -119,7 +119,9 @@ class UpsertStream:
         if batch.where(F.col("op") != F.lit("delete")).isEmpty():
             self.reports.append((self.name, batch_id, batch.count(), 0, 0, 0))
             return None
-        merged = newer_wins(self.table.read(), latest)
+        # Streams run in a session of their own; what is counted below arrives only if the whole merge runs there.
+        current = batch.sparkSession.read.schema(STREAM_SCHEMA).parquet(self.table.version_path(self.table.current_version()))
+        merged = newer_wins(current, latest)
         counts = Observation(f"merged_{uuid.uuid4().hex}")
         out = self.table.commit_batch(merged.observe(counts, F.count_if("applied").alias("applied"), F.count_if("inserted").alias("inserted")), batch_id)
         a, i = int(counts.get["applied"] or 0), int(counts.get["inserted"] or 0)
