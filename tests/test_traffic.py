@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import inputs
+from tidemark.operators import joins
 from tidemark.operators import records as rec
 from tidemark.plans import audits, jobs
 from tidemark.plans import loader as ld
@@ -96,6 +97,16 @@ def test_stamping_sends_no_loaded_keys_to_the_driver(spark):
     assert "Broadcast" not in plan(stamped)
 
 
+def test_owners_are_not_sent_to_the_driver(spark):
+    txns = spark.sql("SELECT * FROM VALUES ('t1', 'p'), ('t2', 'p'), ('t3', 'q'), ('t4', NULL) AS t(txn_id, plan_id)")
+    owners = spark.sql("SELECT * FROM VALUES ('p', 'a'), ('q', 'b') AS t(plan_id, user_id)")
+    # Without a busy plan nothing is broadcast, with one only the owner of that plan.
+    for hot_rows, broadcasts in ((5, 0), (1, 1)):
+        owned = joins.skew_split_join(txns, owners, "plan_id", hot_rows=hot_rows)
+        assert plan(owned).count("BroadcastExchange") == broadcasts
+        assert {r.txn_id: r.user_id for r in owned.collect()} == {"t1": "a", "t2": "a", "t3": "b", "t4": None}
+
+
 def test_a_table_loaded_once_is_read_and_counted_as_it_is(spark, small, monkeypatch):
     monkeypatch.setattr(RawTable, "batches", forbidden)
     res = jobs.run_full_schedule(spark, small, runs=jobs.schedule(spark, small)[:1])

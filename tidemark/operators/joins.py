@@ -7,7 +7,9 @@ keys with a map-side-combined count, joins the rows of those keys against a
 broadcast of their (few) matching right-hand rows, and shuffles only the
 rest.  The broadcast side has a proven bound: at most
 ``rows / hot_rows`` keys can hold ``hot_rows`` rows each, and each key
-matches at most one row of a unique-keyed right side.
+matches at most one row of a unique-keyed right side.  The rest of the right
+side, which grows with its table, is never sent through Spark's driver; left
+alone, Spark judges it by its packed size and broadcasts many times that.
 """
 
 from __future__ import annotations
@@ -52,10 +54,10 @@ def skew_split_join(
     ``left`` is computed once only."""
     hot = hot_keys(left if counted is None else counted, key, hot_rows).limit(MAX_HOT_KEYS).collect()
     if not hot:
-        return left.join(right, on=key, how=how)
+        return left.join(right.hint("merge"), on=key, how=how)
     values = [r[key] for r in hot]
     is_hot = F.col(key).isin(values)
     right_hot = right.where(is_hot)
     hot_part = left.where(is_hot).join(F.broadcast(right_hot), on=key, how=how)
-    cold_part = left.where(~is_hot | F.col(key).isNull()).join(right.where(~is_hot), on=key, how=how)
+    cold_part = left.where(~is_hot | F.col(key).isNull()).join(right.where(~is_hot).hint("merge"), on=key, how=how)
     return hot_part.unionByName(cold_part)
